@@ -55,3 +55,24 @@ def rekeyed_table(raw_campaign: DataFrame, match_name: str, new_id: int) -> Data
     return raw_campaign.withColumn(
         "campaign_id", F.when(hit, F.lit(new_id).cast("bigint")).otherwise(F.col("campaign_id"))
     )
+
+
+def apply_rekey(warehouse, match_name: str, new_id: int) -> DataFrame:
+    """Re-key raw campaign rows by name in a warehouse and keep the change pairs.
+
+    The pairs are written to ``changes/raw_campaign`` where they wait for
+    the next merge; the raw table is rewritten with the new ids through the
+    warehouse's stage-then-publish step. Returns the pairs.
+    """
+    import uuid
+
+    run = uuid.uuid4().hex[:12]
+    raw = warehouse.raw(CAMPAIGN)
+    pairs_path = warehouse.path("changes", "raw_campaign", f"_run={run}")
+    rekey_change_pairs(raw, match_name, new_id).write.mode("overwrite").parquet(pairs_path)
+    staged = warehouse.path("work", run, "raw_campaign")
+    rekeyed_table(raw, match_name, new_id).withColumn("_batch", F.lit("rekey")).write.mode("overwrite").parquet(staged)
+    warehouse.spark.read.parquet(staged).write.mode("overwrite").partitionBy("_batch").parquet(
+        warehouse.raw_path(CAMPAIGN)
+    )
+    return warehouse.spark.read.parquet(pairs_path)

@@ -21,12 +21,13 @@ from spendlens.sources.tables import RawTables
 def ad_lineage(ad: DataFrame, ad_group: DataFrame, campaign: DataFrame) -> DataFrame:
     """``ad_id`` with the campaign it rolls up to; ads missing a link drop out."""
     groups = ad_group.select("ad_group_id", "campaign_id")
-    camps = campaign.select("campaign_id", "campaign_name", "channel")
+    attrs = [c for c in ("campaign_name", "channel") if c in campaign.columns]
+    camps = campaign.select("campaign_id", *attrs)
     return (
         ad.select("ad_id", "ad_group_id")
         .join(groups, "ad_group_id")
         .join(camps, "campaign_id")
-        .select("ad_id", "campaign_id", "campaign_name", "channel")
+        .select("ad_id", "campaign_id", *attrs)
     )
 
 

@@ -365,14 +365,14 @@ def mart_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     from spendlens.schemas import MART_COLUMNS, MART_KEY
 
     values = [c for c in MART_COLUMNS if c not in MART_KEY]
-    o = old.select(*MART_KEY, F.struct(*values).alias("_old"))
-    n = new.select(*MART_KEY, F.struct(*values).alias("_new"))
+    o = old.select(*[F.col(k).alias(f"_o_{k}") for k in MART_KEY], F.struct(*values).alias("_old"))
+    n = new.select(*[F.col(k).alias(f"_n_{k}") for k in MART_KEY], F.struct(*values).alias("_new"))
     cond = None
     for k in MART_KEY:
-        term = o[k].eqNullSafe(n[k])
+        term = F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}"))
         cond = term if cond is None else cond & term
     both = o.join(n, cond, "full_outer")
-    key_cols = [F.coalesce(o[k], n[k]).alias(k) for k in MART_KEY]
+    key_cols = [F.coalesce(F.col(f"_o_{k}"), F.col(f"_n_{k}")).alias(k) for k in MART_KEY]
     change = (
         F.when(F.col("_old").isNull(), F.lit("added"))
         .when(F.col("_new").isNull(), F.lit("removed"))

@@ -33,7 +33,7 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; stateful jobs need a folder shared by all executors"
