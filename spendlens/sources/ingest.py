@@ -51,9 +51,12 @@ def parsed_all_layouts(lines: DataFrame, strict: bool = False) -> DataFrame:
     Keeps ``path``, ``file_row``, ``line_no``, ``record``, ``failed_column``
     and ``accepted``.
     """
+    # Records are assembled once for all prefixes; each layout then types
+    # its own prefix's records, so the shuffles of the assembly are shared.
+    recs = L.records(lines)
     parts = []
     for spec in SPECS:
-        parsed = L.parse_records(L.records(L.under_prefix(lines, spec.prefix)), spec, strict=strict)
+        parsed = L.parse_records(recs.where(F.col("path").startswith(spec.prefix + "/")), spec, strict=strict)
         parts.append(parsed.select("path", "file_row", "line_no", "record", "failed_column", "accepted"))
     return reduce(DataFrame.unionByName, parts)
 

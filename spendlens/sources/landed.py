@@ -42,7 +42,7 @@ BLOCK_LINES = 1 << 16
 # run of characters up to the next comma. Possessive quantifiers keep long
 # quoted fields from deep regex backtracking.
 FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
 NULL_TOKENS = ("", "NULL", "null")
 DATE_PATTERNS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy")
@@ -159,30 +159,43 @@ def parse_records(recs: DataFrame, spec: TableSpec, strict: bool = False) -> Dat
     Adds the typed columns of ``spec``, ``field_count``, ``failed_column``
     (first field whose text fails its type; ``field count`` for a strict
     count mismatch) and ``accepted``.
+
+    The work is layered so every expensive expression runs once per record:
+    the split and unquoting produce one array, each field's text is then a
+    column, and the typing and failure checks refer to those columns.
     """
-    tokens = recs.withColumn("_tokens", split_fields(F.col("record")))
     n = len(spec.fields)
-    texts = {name: field_value(F.get(F.col("_tokens"), i)) for i, (name, _) in enumerate(spec.fields)}
-    cols = {}
-    fails = []
-    for name, dtype in spec.fields:
-        value = typed_value(texts[name], dtype)
-        cols[name] = value
-        if not isinstance(dtype, T.StringType):
-            fails.append((name, texts[name].isNotNull() & value.isNull()))
+    values = recs.select(
+        *recs.columns, F.transform(split_fields(F.col("record")), field_value).alias("_vals")
+    )
+    texts = values.select(
+        *recs.columns,
+        F.size("_vals").alias("field_count"),
+        *[F.get(F.col("_vals"), i).alias(f"_t_{name}") for i, (name, _) in enumerate(spec.fields)],
+    )
+    typed = texts.select(
+        *recs.columns,
+        "field_count",
+        *[F.col(f"_t_{name}") for name, _ in spec.fields],
+        *[typed_value(F.col(f"_t_{name}"), dtype).cast(dtype).alias(name) for name, dtype in spec.fields],
+    )
+    fails = [
+        (name, F.col(f"_t_{name}").isNotNull() & F.col(name).isNull())
+        for name, dtype in spec.fields
+        if not isinstance(dtype, T.StringType)
+    ]
     first_fail = reduce(
         lambda acc, item: acc.when(item[1], F.lit(item[0])), fails, F.when(F.lit(False), F.lit(None))
     )
-    count = F.size("_tokens")
     if strict:
-        first_fail = F.when(count != n, F.lit("field count")).otherwise(first_fail)
-    typed = tokens.select(
+        first_fail = F.when(F.col("field_count") != n, F.lit("field count")).otherwise(first_fail)
+    out = typed.select(
         *recs.columns,
-        *[cols[name].cast(dtype).alias(name) for name, dtype in spec.fields],
-        count.alias("field_count"),
+        *[F.col(name) for name, _ in spec.fields],
+        "field_count",
         first_fail.cast("string").alias("failed_column"),
     )
-    return typed.withColumn("accepted", F.col("failed_column").isNull())
+    return out.withColumn("accepted", F.col("failed_column").isNull())
 
 
 def under_prefix(lines: DataFrame, prefix: str) -> DataFrame:
