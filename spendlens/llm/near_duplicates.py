@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
 
-#: Coordinates by which a bucket is parted further when its texts turn out to differ.
+#: Coordinates by which buckets are parted further while they hold several classes: 1, 2, 4, 8, then all.
 PARTING = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -124,55 +124,70 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return full.select("leader", "id", "text", "other").mapInArrow(run, "leader long, id long")
 
 
+def _crowded(rows: DataFrame, label: str) -> DataFrame:
+    """The rows (`bucket`, `id`, ...) of buckets that hold more than one value of a column, with their `size`."""
+    size = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(label).alias("least"), F.max(label).alias("most"))
+    return rows.join(size.where("least < most").select("bucket", "size"), "bucket")
+
+
 def classes(rows: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row for each row given: its key, `class_id` and `links`.
+    """One row for each row given: its key and `class_id`.
 
     Equal texts, and texts linked by a similarity of at least `similarity`, directly or through others,
-    have one class, which is named by its least key. `links` counts the verified links of
-    the text's first copy. A text without a word is near to its exact copies only, and a null
-    text to none. Keys are whole numbers; a repeated key is one document of several texts,
-    all in one class.
-
-    Each bucket of texts that share a band is led by its least key, and only pairs with the
-    leader are compared. Those that differ from it are dealt anew by one more coordinate and
-    get a leader of their own, until no bucket holds two. So the work grows with the number
-    of copies and not with its square.
+    have one class, which is named by its least key. A text without a word is near to its exact
+    copies only, and a null text to none. Keys are whole numbers; a repeated key is one
+    document of several texts, all in one class.
+
+    Texts that share a band share a bucket. Each bucket is led by the text that meets most
+    others in its buckets, which in a group of edited copies is one close to the original. All
+    others are compared with it alone. Where a bucket still holds several classes, the texts
+    but for the leader are dealt anew by further coordinates and get another leader. So the
+    work grows with the number of copies and not with its square.
     """
-    copy = F.concat_ws(" ", F.hex(F.xxhash64(F.col(text))), F.hash(F.col(text)), F.length(F.col(text)))
+    copy = F.concat_ws(" ", F.hex(F.xxhash64("text")), F.hash("text"), F.length("text"))
     source = rows.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    given = rows.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), copy.alias("copy"), F.col(text).alias("text"))
-    signed = saved(_sign(given), "signatures")
-    distinct = signed.groupBy("copy").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.first("darts").alias("darts"))
-    distinct = saved(distinct, "distinct")
-
-    buckets = distinct.select("id", F.explode("buckets").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
-    members = saved(buckets.join(leaders, "bucket").where("id != leader"), "members")
-    near = members.select("id").unionByName(members.select(F.col("leader").alias("id"))).distinct()
-    # A repeated key would multiply pairs, so the first of its texts stands for it.
-    texts = saved(source.join(near, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "texts")
-    darts = distinct.join(near, "id", "left_semi").groupBy("id").agg(F.min("darts").alias("darts"))
-
-    links, turn = None, 0
-    while not members.isEmpty():
-        found = saved(_alike(members.select("leader", "id").distinct(), texts, similarity), "near")
-        links = found if links is None else links.unionByName(found)
-        others = members.join(found, ["leader", "id"], "left_anti").select("id", "bucket").join(darts, "id")
-        others = others.select("id", F.xxhash64("bucket", F.col("darts")[turn % PARTING], F.lit(turn // PARTING)).alias("bucket"))
-        leaders = others.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
-        members = saved(others.join(leaders, "bucket").where("id != leader"), "members")
-        turn += 1
-
-    firsts = signed.select("id", "copy").join(distinct.select("copy", F.col("id").alias("first")), "copy")
-    if links is None:
-        named = firsts.select("id", F.col("first").alias("class_id"), F.lit(0).cast("long").alias("links"))
+    signed = saved(_sign(source.where("text is not null").select("id", copy.alias("copy"), "text")), "signatures")
+    firsts = signed.groupBy("copy").agg(F.min("id").alias("first"))
+    firsts = saved(signed.select("id", "copy").join(firsts, "copy").select("id", "first").distinct(), "copies")
+    later = firsts.where("id != first").select("id").distinct()
+    distinct = signed.join(later, "id", "left_anti").select("id", F.explode("buckets").alias("bucket"))
+    members = saved(_crowded(distinct, "id"), "members")
+    met = members.groupBy("id").agg(F.sum("size").alias("met"))
+    darts = signed.join(met, "id").groupBy("id", "met").agg(F.min("darts").alias("darts"))
+    known = saved(darts, "known")
+    texts = saved(source.join(met, "id", "left_semi"), "texts")
+
+    # `label` is the class so far.
+    members = members.select("bucket", "id", F.col("id").alias("label")).join(known.select("id", "met"), "id")
+    links, labels, parted = None, None, 0
+    while True:
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("id"), "label")).alias("top"))
+        leaders = leaders.select("bucket", (-F.col("top.col2")).alias("leader"), F.col("top.label").alias("leader_label"))
+        members = saved(members.join(leaders, "bucket").where("id != leader"), "members")
+        found = saved(_alike(members.where("label != leader_label").select("leader", "id").distinct(), texts, similarity), "near")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = components(links.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+        if parted == PARTING:
+            break
+        until = max(1, 2 * parted)
+        again = members.select("bucket", "id", "met").join(known.select("id", "darts"), "id")
+        again = again.select("id", "met", F.xxhash64("bucket", F.slice("darts", parted + 1, until - parted)).alias("bucket"))
+        if labels is not None:
+            again = again.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
+        again = again.withColumn("label", F.coalesce("component", "id") if labels is not None else F.col("id"))
+        members, parted = saved(_crowded(again, "label").select("bucket", "id", "label", "met"), "members"), until
+        if members.isEmpty():
+            break
+
+    if labels is None:
+        named = firsts.select("id", F.col("first").alias("class_id"))
     else:
-        links = links.distinct()
-        degree = links.select("id").unionByName(links.select(F.col("leader").alias("id"))).groupBy(F.col("id").alias("first")).agg(F.count("*").alias("links"))
-        component = components(links.select(F.col("leader").alias("a"), F.col("id").alias("b"))).withColumnRenamed("node", "first")
-        named = firsts.join(component.join(degree, "first"), "first", "left").select("id", F.coalesce("component", "first").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    nulls = rows.where(F.col(text).isNull()).select(F.col(key).cast("long").alias("id"), F.col(key).cast("long").alias("class_id"), F.lit(0).cast("long").alias("links"))
-    return named.unionByName(nulls).withColumnRenamed("id", key)
+        component = labels.withColumnRenamed("node", "first")
+        named = firsts.join(component, "first", "left").select("id", F.coalesce("component", "first").alias("class_id"))
+    # A key has several classes only if it is repeated with other texts.
+    named = named.groupBy("id").agg(F.min("class_id").alias("class_id"))
+    return source.select("id").join(named, "id", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
