@@ -17,6 +17,8 @@ from spendlens.llm.words import Tokens, mix, steps
 LEARNED_ROWS = 3000
 BUCKETS = 1 << 20
 THRESHOLD = 0.3
+#: A small sample is gone through until so many texts have been learned from.
+LEAST_TURNS = 6000
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def fit(texts: pa.Array, labels: list[int], passes: int = 3, alpha: float = 0.3,
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((beta + np.sqrt(squares[index])) / alpha + l2)
 
     turns = np.random.default_rng(7)
-    for _ in range(passes):
+    for _ in range(max(passes, LEAST_TURNS // max(len(rows), 1))):
         for i in turns.permutation(len(rows)):
             index, value = rows[i]
             own = weights(index)

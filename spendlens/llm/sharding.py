@@ -68,7 +68,10 @@ def deal(rows: DataFrame, shards: int, key: str = "doc_id", text: str = "text")
     large = [tuple(r) for r in groups.select("group", cells.cast("int").alias("cells")).where("cells > 1").collect()]
     large = F.broadcast(rows.sparkSession.createDataFrame(large, "group long, cells int"))
     placed = facts.join(large, "group", "left").select(
-        "key", "size", "tokens", "text_crc32",
+        "key",
+        "size",
+        "tokens",
+        "text_crc32",
         F.when(F.col("cells").isNull(), F.pmod("group", F.lit(VECTORS * shards))).otherwise(F.col("group")).alias("unit"),
         F.when(F.col("cells").isNull(), -1).otherwise(F.pmod(F.xxhash64("key"), "cells")).cast("int").alias("cell"),
     ) 
@@ -79,7 +82,8 @@ def deal(rows: DataFrame, shards: int, key: str = "doc_id", text: str = "text")
     for _, own in groupby(found, lambda v: (v["unit"], v["cell"] < 0)):
         own = list(own)
         share = max(sum(v[m] for v in own) / limit for m, limit in zip(_MEASURES, limits, strict=True)) * LARGE
-        parcels += [own] if share <= WHOLE else [own[i :: (n := min(len(own), ceil(share / WHOLE) * 8))] for i in range(n)]
+        parts = 1 if share <= WHOLE else min(len(own), 8 * ceil(share / WHOLE))
+        parcels += [own[i::parts] for i in range(parts)]
     shard_of = pack(np.array([[sum(v[m] for v in own) for m in _MEASURES] for own in parcels], float).reshape(-1, 3), shards)
     plan, used = [], [0] * shards
     for own, shard in zip(parcels, shard_of.tolist(), strict=True):

@@ -29,6 +29,8 @@ WORD_SIZE, SPELLING_SIZE, STATE = 4, 2, 8
 #: Tokens of a window, and from one window's start to the next.
 WINDOW, STRIDE = 48, 32
 THRESHOLD = 0.5
+#: A small sample is gone through until the weights have changed about so often.
+LEAST_TURNS = 120
 _SCORED_BYTES = 256 << 10
 
 
@@ -189,7 +191,7 @@ def fit(texts: pa.Array, labels: list[int], passes: int = 3, batch: int = 256, r
     begin, end, word_rows = begin[one], end[one], _word_rows(known, parts[:, one])
     first, second = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}
     turn = 0
-    for _ in range(passes):
+    for _ in range(max(passes, LEAST_TURNS * batch // max(len(pick), 1)) if len(pick) else 0):
         order = random.permutation(pick)
         for at in range(0, len(order), batch):
             own = order[at : at + batch]
