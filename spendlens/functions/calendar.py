@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 CALENDAR_START = dt.date(2020, 1, 1)
 
-# A calendar wider than this many days is refused: the joins broadcast it.
-MAX_CALENDAR_DAYS = 200_000
-
 CALENDAR_COLUMNS = (
     "year",
     "quarter",
@@ -45,8 +42,6 @@ def date_spine(spark: SparkSession, as_of, start=CALENDAR_START) -> DataFrame:
     """Every date from ``start`` through ``as_of``, both included."""
     first, last = as_date(start), as_date(as_of)
     days = (last - first).days + 1
-    if days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {days} days is larger than {MAX_CALENDAR_DAYS}")
     return spark.range(0, max(days, 0), numPartitions=1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("date")
     )

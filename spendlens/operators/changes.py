@@ -9,6 +9,8 @@ delete and the new image as an insert, both flagged as an update.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,15 +66,12 @@ def apply_rekey(warehouse, match_name: str, new_id: int) -> DataFrame:
     the next merge; the raw table is rewritten with the new ids through the
     warehouse's stage-then-publish step. Returns the pairs.
     """
-    import uuid
-
     run = uuid.uuid4().hex[:12]
-    raw = warehouse.raw(CAMPAIGN)
-    pairs_path = warehouse.path("changes", "raw_campaign", f"_run={run}")
-    rekey_change_pairs(raw, match_name, new_id).write.mode("overwrite").parquet(pairs_path)
+    raw = warehouse.raw_batches(CAMPAIGN)
     staged = warehouse.path("work", run, "raw_campaign")
-    rekeyed_table(raw, match_name, new_id).withColumn("_batch", F.lit("rekey")).write.mode("overwrite").parquet(staged)
-    warehouse.spark.read.parquet(staged).write.mode("overwrite").partitionBy("_batch").parquet(
-        warehouse.raw_path(CAMPAIGN)
-    )
-    return warehouse.spark.read.parquet(pairs_path)
+    rekeyed_table(raw, match_name, new_id).write.parquet(staged)
+    rekey_change_pairs(raw, match_name, new_id).write.parquet(warehouse.path("changes", "raw_campaign", f"_run={run}"))
+    # Every batch is replaced from the staged copy, so the table keeps its rows and their batches.
+    rows = warehouse.spark.read.schema(raw.schema).parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(warehouse.raw_path(CAMPAIGN))
+    return warehouse.changes().where(F.col("_run") == run).drop("_run")

@@ -3,9 +3,11 @@
 Layout under the warehouse root (a folder shared by the cluster)::
 
     raw/<raw table>/_batch=<id>/      appended loads, one partition per load batch
-    log/load_log/_batch=<id>/         consumed paths, written with their batch
+    log/planned/_batch=<id>/          paths that a batch load set out to load
+    log/load_log/_batch=<id>/         consumed paths, written last of their batch
     rejects/<prefix>/_batch=<id>/     rejected landed records
     held/<raw table>/_run=<id>/       raw rows held back by a merge
+    changes/raw_campaign/_run=<id>/   images of changed raw rows, until a merge consumes them
     staging/<table>/[ym=<yyyy-MM>/]   current rows; facts partitioned by month
     mart/ym=<yyyy-MM>/                the daily campaign mart
     work/<run id>/...                 staged results before they are published
@@ -15,7 +17,7 @@ Plain Parquet has no transactions, so every write that replaces data goes
 through two steps: the result is computed and written to ``work/`` (reading
 only the current tables), recorded as *staged*, then copied over the target
 (reading only the staged folder) and recorded as *published* together with
-the consumed offset. A rerun first republishes a run left staged, so a
+the load batches and changes it consumed. A rerun first republishes a run left staged, so a
 failure between the steps never loses or applies a change twice.
 
 Loads write each batch into its own ``_batch`` partition with dynamic
@@ -30,7 +32,6 @@ a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -49,11 +50,22 @@ STATE_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("staged_path", T.StringType()),
-        T.StructField("consumed_through", T.TimestampType()),
+        T.StructField("consumed", T.ArrayType(T.StringType())),
         T.StructField("recorded_at", T.TimestampType()),
     ]
 )
 
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("campaign_id", T.LongType()),
+        T.StructField("impressions", T.LongType()),
+        T.StructField("clicks", T.LongType()),
+        T.StructField("conversions", T.LongType()),
+        T.StructField("total_spend", T.DecimalType(22, 2)),
+    ]
+)
+
 HIDDEN_ORDER = tuple(f"_{c}" for c in ORDER)
 STAGING_NAMES = {CAMPAIGN.name: "campaign", AD_GROUP.name: "ad_group", AD.name: "ad", FACT.name: "fact"}
 
@@ -82,9 +94,9 @@ class Warehouse:
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:  # a table never written reads as empty
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc):
                 return self.spark.createDataFrame([], schema)
             raise
 
@@ -97,23 +109,37 @@ class Warehouse:
             log = log.where(F.col("_batch") != F.lit(exclude_batch))
         return log.select("path", "pipe", "loaded_at")
 
-    def staging_stored(self, spec: TableSpec) -> DataFrame:
+    def raw_batches(self, spec: TableSpec) -> DataFrame:
+        """The raw rows with the load batch (``_batch``) of each."""
+        return self._read(self.raw_path(spec), T.StructType(spec.raw_schema().fields + [T.StructField("_batch", T.StringType())]))
+
+    def _stored_schema(self, table: str) -> T.StructType:
+        """Columns of a table's files, with its partition column."""
+        month = T.StructField("ym", T.StringType())
+        if table == "mart":
+            return T.StructType(MART_SCHEMA.fields + [month])
+        if table == "campaign_daily_totals":
+            return T.StructType(TOTALS_SCHEMA.fields + [month])
+        spec = next(s for s in SPECS if STAGING_NAMES[s.name] == table)
         schema = spec.staging_schema()
         for c, t in zip(HIDDEN_ORDER, (T.TimestampType(), T.StringType(), T.LongType())):
             schema = schema.add(c, t)
-        if spec is FACT:
-            schema = schema.add("ym", T.StringType())
-        df = self._read(self.staging_path(spec), schema)
-        return df.drop("ym") if "ym" in df.columns else df
+        return schema.add(month) if spec is FACT else schema
+
+    def staging_stored(self, spec: TableSpec) -> DataFrame:
+        return self._read(self.staging_path(spec), self._stored_schema(STAGING_NAMES[spec.name])).drop("ym")
 
     def staging(self, spec: TableSpec) -> DataFrame:
         """The current staging table, as its consumers see it."""
         return self.staging_stored(spec).select(*spec.staging_schema().fieldNames())
 
     def mart(self) -> DataFrame:
-        df = self._read(self.path("mart"), T.StructType(MART_SCHEMA.fields + [T.StructField("ym", T.StringType())]))
+        df = self._read(self.path("mart"), self._stored_schema("mart"))
         return df.select(*MART_SCHEMA.fieldNames())
 
+    def campaign_daily_totals(self) -> DataFrame:
+        return self._read(self.path("campaign_daily_totals"), self._stored_schema("campaign_daily_totals")).drop("ym")
+
     def state(self) -> DataFrame:
         return self._read(self.path("state"), STATE_SCHEMA)
 
@@ -127,14 +153,10 @@ class Warehouse:
         )
         return rows[0] if rows else None
 
-    def consumed_through(self, table: str):
-        row = (
-            self.state()
-            .where((F.col("table") == table) & (F.col("status") == "published"))
-            .agg(F.max("consumed_through").alias("t"))
-            .first()
-        )
-        return row["t"] if row else None
+    def consumed(self, table: str) -> set[str]:
+        """Load batches and change runs that published merges of the table have consumed."""
+        rows = self.state().where((F.col("table") == table) & (F.col("status") == "published")).select(F.explode("consumed").alias("c"))
+        return {r["c"] for r in rows.distinct().collect()}
 
     # --- writing -------------------------------------------------------------
 
@@ -158,7 +180,7 @@ class Warehouse:
         With ``dynamic`` only the partitions present in the staged result
         are replaced; otherwise the whole target is.
         """
-        df = self.spark.read.parquet(staged)
+        df = self._read(staged, self._stored_schema(table))
         writer = df.write.mode("overwrite")
         if partition:
             writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").partitionBy(partition)
@@ -168,39 +190,55 @@ class Warehouse:
         last = self.last_state(table)
         if last is not None and last["status"] == "staged":
             self._publish(table, last["staged_path"], target, partition, dynamic)
-            self._record(table, last["run_id"], "published", last["staged_path"], last["consumed_through"])
+            self._record(table, last["run_id"], "published", last["staged_path"], last["consumed"])
 
     # --- loads ---------------------------------------------------------------
 
     def load_files(self, lines: DataFrame, spec: TableSpec, now, strict: bool = False, batch: str | None = None) -> str:
         """Load the landed files of ``spec`` that the log lacks.
 
-        Rows, rejects and the consumed paths are written under one batch id.
-        Without ``batch``, the id is derived from the set of paths loaded, so
-        a rerun after a failure rewrites the same batch.
+        Rows, rejects and the consumed paths are written under one batch id. Without
+        ``batch``, the paths are recorded before any row is written. A batch that a
+        failure left unlogged is first loaded again with the same paths and id, which
+        overwrites what it had written; files landed since then go to a batch of their own.
         """
-        if batch is None:
-            todo = I.unloaded(lines.where(F.col("path").startswith(spec.prefix + "/")), self.load_log())
-            paths = sorted(r["path"] for r in todo.select("path").distinct().collect())
-            if not paths:
-                return ""
-            batch = hashlib.sha1("\n".join(paths).encode()).hexdigest()[:16]
-        log = self.load_log(exclude_batch=batch)
-        result = I.load_layout(lines, log, spec, now, strict=strict)
-        # Rows and rejects are written before the log: a failure in between
-        # leaves the paths unlogged, and the rerun rewrites the same batch.
+        own = lines.where(F.col("path").startswith(spec.prefix + "/"))
+        if batch is not None:
+            self._load(own, spec, now, strict, batch)
+            return batch
+        schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("_batch", T.StringType())])
+        planned = self._read(self.path("log", "planned", spec.prefix), schema)
+        logged = self._read(self.path("log", "load_log"), schema)
+        for (left,) in planned.select("_batch").distinct().join(logged.select("_batch").distinct(), "_batch", "left_anti").collect():
+            paths = planned.where(F.col("_batch") == left).select("path")
+            self._load(own.join(paths, "path", "left_semi"), spec, now, strict, left)
+        todo = I.unloaded(own, self.load_log()).select("path").distinct()
+        if todo.isEmpty():
+            return ""
+        batch = uuid.uuid4().hex[:16]
+        self.append_batch(self.path("log", "planned", spec.prefix), todo, batch)
+        paths = self._read(self.path("log", "planned", spec.prefix), schema).where(F.col("_batch") == batch).select("path")
+        self._load(own.join(paths, "path", "left_semi"), spec, now, strict, batch)
+        return batch
+
+    def _load(self, lines: DataFrame, spec: TableSpec, now, strict: bool, batch: str) -> None:
+        result = I.load_layout(lines, self.load_log(exclude_batch=batch), spec, now, strict=strict)
+        # The log comes last: a failure before it leaves the paths unlogged, and the
+        # rerun rewrites the same batch.
         self.append_batch(self.raw_path(spec), result.rows, batch)
         self.append_batch(self.path("rejects", spec.prefix), result.rejects, batch)
         self.append_batch(self.path("log", "load_log"), result.consumed, batch)
-        return batch
 
     def merge_fact_batch(self, rows: DataFrame, now, batch: str) -> DataFrame:
         """Merge a batch of raw fact rows into staging; return the touched months."""
-        staged = self.path("work", f"stream-{batch}", "fact")
+        self._finish_staged("fact", self.staging_path(FACT), "ym")
+        staged = self.path("work", f"stream-{batch}-{uuid.uuid4().hex[:12]}", "fact")
         merged = self.merge_rows(FACT, rows, now, batch)
-        merged.write.mode("overwrite").partitionBy("ym").parquet(staged)
+        merged.write.partitionBy("ym").parquet(staged)
+        self._record("fact", batch, "staged", staged, [])
         self._publish("fact", staged, self.staging_path(FACT), "ym")
-        return self.spark.read.parquet(staged).select("ym").distinct()
+        self._record("fact", batch, "published", staged, [])
+        return self._read(staged, self._stored_schema("fact")).select("ym").distinct()
 
     # --- staging merges ------------------------------------------------------
 
@@ -224,7 +262,8 @@ class Warehouse:
             touched = latest_in.select(month_of().alias("ym")).distinct()
             stored = stored.withColumn("ym", month_of()).join(F.broadcast(touched), "ym", "left_semi").drop("ym")
         both = stored.select(*latest_in.columns).unionByName(latest_in)
-        order = F.struct(*[F.col(h) for h in HIDDEN_ORDER], F.col("updated_at"))
+        # Of equal rows the one merged first stays, so a replay leaves ``updated_at`` as it was.
+        order = F.struct(*[F.col(h) for h in HIDDEN_ORDER], (-F.unix_micros("updated_at")).alias("_age"))
         rest = [c for c in latest_in.columns if c not in spec.keys]
         merged = both.groupBy(*spec.keys).agg(F.max(F.struct(order.alias("_o"), *[F.col(c) for c in rest])).alias("_m"))
         out = merged.select(*spec.keys, *[F.col(f"_m.{c}").alias(c) for c in rest])
@@ -234,40 +273,61 @@ class Warehouse:
             out = out.withColumn("ym", month_of())
         return out
 
-    def refresh_staging(self, spec: TableSpec, now, high=None) -> bool:
-        """Merge the raw rows loaded since the last merge; return whether any were.
+    def _rekeyed(self, merged: DataFrame, changes: DataFrame, now) -> DataFrame:
+        """Staging campaigns with every id that a change touched taken anew from the raw table.
+
+        So a campaign that got another id leaves the old one, unless other raw rows still have it,
+        and a change that was taken back leaves no trace.
+        """
+        touched = changes.select("campaign_id").where("campaign_id is not null").distinct()
+        rows = self.raw(CAMPAIGN).join(touched, "campaign_id", "left_semi")
+        packed = F.max(F.struct(*ORDER, *CAMPAIGN.values)).alias("_r")
+        latest = rows.where(has_required(CAMPAIGN)).groupBy(*CAMPAIGN.keys).agg(packed).select(
+            *CAMPAIGN.keys,
+            *[F.col(f"_r.{c}").alias(c) for c in CAMPAIGN.values],
+            F.lit(now).cast("timestamp").alias("updated_at"),
+            *[F.col(f"_r.{c}").alias(h) for c, h in zip(ORDER, HIDDEN_ORDER)],
+        )
+        return merged.join(touched, "campaign_id", "left_anti").select(*merged.columns).unionByName(latest.select(*merged.columns))
+
+    def refresh_staging(self, spec: TableSpec, now) -> bool:
+        """Merge the load batches and changes that no merge has consumed; return whether there were any.
 
-        Pending rows are those loaded after the consumed offset and up to
-        ``high`` (the latest load when the run starts). Rows missing a
-        required column are written to ``held/`` and never reach staging.
-        The offset advances only after the merged rows are published.
+        Rows missing a required column are written to ``held/`` and never reach staging.
+        Batches count as consumed only once the merged rows are published.
         """
         table = STAGING_NAMES[spec.name]
         partition = "ym" if spec is FACT else None
         self._finish_staged(table, self.staging_path(spec), partition)
-        since = self.consumed_through(table)
-        raw = self.raw(spec)
-        if high is None:
-            high = raw.agg(F.max("loaded_at").alias("t")).first()["t"]
-        if high is None or (since is not None and high <= since):
+        done = self.consumed(table)
+        raw = self.raw_batches(spec)
+        batches = {r["_batch"] for r in raw.select("_batch").distinct().collect()} - done
+        changes = self.changes() if spec is CAMPAIGN else None
+        runs = {r["_run"] for r in changes.select("_run").distinct().collect()} - done if changes is not None else set()
+        if not batches and not runs:
             return False
-        cond = F.col("loaded_at") <= F.lit(high)
-        if since is not None:
-            cond = cond & (F.col("loaded_at") > F.lit(since))
-        pending = raw.where(cond)
+        pending = raw.where(F.col("_batch").isin(*batches)).drop("_batch")
         run_id = uuid.uuid4().hex[:12]
         held_back(pending, spec).write.mode("overwrite").parquet(self.path("held", spec.name, f"_run={run_id}"))
         staged = self.path("work", run_id, table)
         merged = self.merge_rows(spec, pending, now, run_id)
+        if runs:
+            merged = self._rekeyed(merged, changes.where(F.col("_run").isin(*runs)), now)
         writer = merged.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(staged)
-        self._record(table, run_id, "staged", staged, high)
+        consumed = sorted(batches | runs)
+        self._record(table, run_id, "staged", staged, consumed)
         self._publish(table, staged, self.staging_path(spec), partition)
-        self._record(table, run_id, "published", staged, high)
+        self._record(table, run_id, "published", staged, consumed)
         return True
 
+    def changes(self) -> DataFrame:
+        """Images of changed raw campaign rows by the run (``_run``) that changed them."""
+        fields = [T.StructField("action", T.StringType()), T.StructField("is_update", T.BooleanType()), T.StructField("_run", T.StringType())]
+        return self._read(self.path("changes", "raw_campaign"), T.StructType(CAMPAIGN.raw_schema().fields + fields))
+
     # --- mart ----------------------------------------------------------------
 
     def rebuild_mart(self) -> None:
@@ -289,15 +349,14 @@ class Warehouse:
         A failing step raises and leaves its changes and every later step's
         pending. ``fail_before`` names a step to fail on purpose, for drills.
         """
-        changed = False
         for spec in SPECS:
             if fail_before == STAGING_NAMES[spec.name]:
                 raise RuntimeError(f"refresh stopped before {fail_before}")
-            changed = self.refresh_staging(spec, now) or changed
+            self.refresh_staging(spec, now)
         if fail_before == "mart":
             raise RuntimeError("refresh stopped before mart")
-        if changed or self.last_state("mart") is None or self.last_state("mart")["status"] == "staged":
-            self.rebuild_mart()
+        # Always: an earlier run or the stream may have merged changes and not come this far.
+        self.rebuild_mart()
         return self.mart()
 
 
