@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +28,12 @@ def sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> tu
     texts = documents.where(F.length("text").between(1, LEARNED_CHARS)).select("doc_id", "text")
     found = sorted(texts.join(chosen, "doc_id").select("doc_id", "text", "label").collect())
     return pa.array([r["text"] for r in found], pa.string()), [r["label"] for r in found]
+
+
+def boundary(scores: np.ndarray, labels: list[int]) -> float:
+    """The log odds halfway between the highest of class 0 and the lowest of class 1, but for one in a hundred of each."""
+    odds = np.log(np.clip(scores, 1e-12, 1 - 1e-12) / np.clip(1 - scores, 1e-12, 1))
+    known = np.array(labels)
+    if len(set(labels)) < 2:
+        return 0.0
+    return float(np.quantile(odds[known == 0], 0.99) + np.quantile(odds[known == 1], 0.01)) / 2

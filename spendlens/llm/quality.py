@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.labelled import held_out, sample
+from spendlens.llm.labelled import boundary, held_out, sample
 from spendlens.llm.words import Tokens, mix, steps
 
 #: Texts of each class that the model is learned from, at most.
@@ -66,7 +66,12 @@ def fit(texts: pa.Array, labels: list[int], passes: int = 3, alpha: float = 0.3,
             seen = squares[index]
             total[index] += slope - (np.sqrt(seen + slope**2) - np.sqrt(seen)) / alpha * own
             squares[index] = seen + slope**2
-    return SparseLogit(weights(slice(None)).astype(np.float32))
+    model = SparseLogit(weights(slice(None)).astype(np.float32))
+    if len(texts):
+        # Classes part at the threshold, however many texts of each were learned from.
+        found = np.concatenate([scores(model, texts.slice(at, 100)) for at in range(0, len(texts), 100)])
+        model.weights[-1] += np.log(THRESHOLD / (1 - THRESHOLD)) - boundary(found, labels)
+    return model
 
 
 def scores(model: SparseLogit, texts: pa.Array) -> np.ndarray:

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.labelled import held_out, sample
+from spendlens.llm.labelled import boundary, held_out, sample
 from spendlens.llm.words import Tokens, steps
 
 #: Texts of each class that the network is learned from, at most.
-LEARNED_ROWS = 2500
+LEARNED_ROWS = 1800
 #: Words and beginnings of words that are known, at most, and the beginnings' lengths in bytes.
 VOCABULARY = 4096
 LEADS = (4, 5, 6, 7, 8)
@@ -157,9 +157,12 @@ def fit(texts: pa.Array, labels: list[int], passes: int = 3, batch: int = 256, r
     label = np.array(labels, np.float32)
     parts = tokens.parts(LEADS)
     words, row = np.unique(parts, return_inverse=True)
-    row = row.reshape(parts.shape)
-    pairs = np.unique(row * len(texts) + tokens.text_of())
-    by_class = [np.bincount(pairs[label[pairs % max(len(texts), 1)] == k] // max(len(texts), 1), minlength=len(words)) for k in (0, 1)]
+    row = row.reshape(parts.shape).astype(np.int32)
+    text, by_class = tokens.text_of(), [np.zeros(len(words), np.int64) for _ in (0, 1)]
+    for part in row:
+        pairs = np.unique(part.astype(np.int64) * len(texts) + text)
+        for k, count in enumerate(by_class):
+            count += np.bincount(pairs[label[pairs % max(len(texts), 1)] == k] // max(len(texts), 1), minlength=len(words))
     share = (label.sum() + 1) / (len(label) - label.sum() + 1)
     odds = np.log((by_class[1] + 0.5) / (by_class[0] + 0.5) / share)
     telling = np.abs(odds) * np.sqrt(np.minimum(by_class[0] + by_class[1], 50)) * (by_class[0] + by_class[1] >= 5) * (words > 0)
@@ -221,6 +224,20 @@ def fit(texts: pa.Array, labels: list[int], passes: int = 3, batch: int = 256, r
     return Network(known, w)
 
 
+def learn(texts: pa.Array, labels: list[int]) -> Network:
+    """Fit to four fifths of the texts, and set the odds by whole texts of the rest.
+
+    A text scores as its worst window, so a long one needs more than the odds of a single window.
+    """
+    aside = np.arange(len(texts)) % 5 == 4
+    model = fit(texts.filter(pa.array(~aside)), [x for x, later in zip(labels, aside, strict=True) if not later])
+    rest = texts.filter(pa.array(aside))
+    if len(rest):
+        found = np.concatenate([scores(model, rest.slice(at, 100)) for at in range(0, len(rest), 100)])
+        model.weights["bias"] -= np.float32(boundary(found, [x for x, later in zip(labels, aside, strict=True) if later]))
+    return model
+
+
 def scores(model: Network, texts: pa.Array) -> np.ndarray:
     """The worst window's chance of label 1 for each text. A text without a token has that of a blank window."""
     w = model.weights
@@ -261,6 +278,6 @@ def score(rows: DataFrame, model: Network, key: str = "doc_id", text: str = "tex
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    model = fit(*sample(documents, spark.read.parquet(f"{root}/labels.parquet"), "toxic", LEARNED_ROWS))
+    model = learn(*sample(documents, spark.read.parquet(f"{root}/labels.parquet"), "toxic", LEARNED_ROWS))
     found = score(documents, model)
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
