@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.schemas import SPECS, TableSpec
@@ -46,19 +46,16 @@ def load_layout(
 
 
 def parsed_all_layouts(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Records of every prefix typed by its own layout, stacked.
+    """Records of every prefix checked against its own layout.
 
     Keeps ``path``, ``file_row``, ``line_no``, ``record``, ``failed_column``
     and ``accepted``.
     """
-    # Records are assembled once for all prefixes; each layout then types
-    # its own prefix's records, so the shuffles of the assembly are shared.
-    recs = L.records(lines)
-    parts = []
-    for spec in SPECS:
-        parsed = L.parse_records(recs.where(F.col("path").startswith(spec.prefix + "/")), spec, strict=strict)
-        parts.append(parsed.select("path", "file_row", "line_no", "record", "failed_column", "accepted"))
-    return reduce(DataFrame.unionByName, parts)
+    values = F.transform(L.split_fields(F.col("record")), L.field_value)
+    recs = L.records(lines).withColumn("_values", values)
+    failed = F.coalesce(*[F.when(F.col("path").startswith(s.prefix + "/"), L.failed_column(F.col("_values"), s, strict)) for s in SPECS])
+    known = reduce(Column.__or__, [F.col("path").startswith(s.prefix + "/") for s in SPECS])
+    return recs.where(known).select("path", "file_row", "line_no", "record", failed.alias("failed_column")).withColumn("accepted", F.col("failed_column").isNull())
 
 
 def ingest_rejects(lines: DataFrame) -> DataFrame:

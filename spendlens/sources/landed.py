@@ -6,11 +6,11 @@ header. Fields are comma-separated and optionally quoted with ``"``, where
 ``""`` is a quote and a line break inside quotes continues the field, so a
 record may span lines.
 
-Record boundaries depend on the quotes of every earlier line of the file.
-That is a running sum per file, and one file may hold a large share of all
-lines, so the sum is taken in two levels: within fixed-size blocks of lines
-(a window per block) and across the blocks of a file (a window over one row
-per block). No file is ever held by one task.
+Only a quote at the start of a field opens it; one inside an unquoted field is text.
+So record boundaries depend on every earlier line of the file, and one file may hold a
+large share of all lines. The lines are therefore cut into blocks of fixed size. Each
+block is read for both cases, entered outside or inside quotes, and a window over one
+row per block then tells which case holds. No file is ever held by one task.
 
 Typing follows the loaders' rules:
 
@@ -35,9 +35,16 @@ from pyspark.sql import types as T
 
 from spendlens.schemas import TableSpec
 
-# Lines per block of the two-level running sums.
+# Lines per block.
 BLOCK_LINES = 1 << 16
 
+# The whole fields of a line, each with its comma, and an open quoted field at its end.
+_WHOLE_FIELDS = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+\z'
+# Lines that end inside quotes when they start outside of them, and when they start inside.
+OPENS = rf"\A{_WHOLE_FIELDS}{_OPEN_FIELD}"
+STAYS_OPEN = rf'\A(?:[^"]++|"")*+(?:\z|"[^,]*+,{_WHOLE_FIELDS}{_OPEN_FIELD})'
+
 # One field: a complete quoted field followed by a comma or the end, or any
 # run of characters up to the next comma. Possessive quantifiers keep long
 # quoted fields from deep regex backtracking.
@@ -49,28 +56,22 @@ DATE_PATTERNS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy")
 MONEY_LIMIT = 10**10
 
 
-def exclusive_running_sum(
-    df: DataFrame, part: str, order: str, value: str, out: str, block: int = BLOCK_LINES
-) -> DataFrame:
-    """Sum of ``value`` over the earlier rows of the same ``part``.
+def _open_before(rows: DataFrame, part: list[str], order: str) -> DataFrame:
+    """Add `_before_0` and `_before_1`: is a quote open before the row, if `part` is entered outside or inside quotes?
 
-    ``order`` is a positive line number. Rows are cut into blocks of
-    ``block`` consecutive numbers: a window per (part, block) gives the sum
-    within the block, and a window over the per-block totals of a part gives
-    each block's offset.
+    A row's `_after_0` and `_after_1` say the same of its end. A row with both alike settles
+    the state; one that swaps them flips it. So the state is that of the last row that
+    settled it, and the flips since.
     """
-    blk = F.floor(F.col(order) / F.lit(block)).alias("_blk")
-    with_blk = df.withColumn("_blk", blk)
-    inner = Window.partitionBy(part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_blk.withColumn("_local", F.coalesce(F.sum(value).over(inner), F.lit(0)))
-    totals = with_blk.groupBy(part, "_blk").agg(F.sum(value).alias("_bt"))
-    across = Window.partitionBy(part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(part, "_blk", F.coalesce(F.sum("_bt").over(across), F.lit(0)).alias("_off"))
-    return (
-        local.join(offsets, [part, "_blk"])
-        .withColumn(out, F.col("_local") + F.col("_off"))
-        .drop("_blk", "_local", "_off")
-    )
+    upto = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flip = (F.col("_after_0") > F.col("_after_1")).cast("int")
+    rows = rows.withColumn("_flips", F.sum(flip).over(upto)).withColumn("_flip", flip)
+    settled = F.when(F.col("_after_0") == F.col("_after_1"), F.col("_after_0") + F.col("_flips"))
+    rows = rows.withColumn("_settled", F.last(settled, ignorenulls=True).over(before))
+    flips = F.col("_flips") - F.col("_flip")
+    states = {f"_before_{e}": (flips + F.coalesce("_settled", F.lit(e))) % 2 for e in (0, 1)}
+    return rows.withColumns(states).drop("_flips", "_flip", "_settled")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -88,22 +89,43 @@ def records(lines: DataFrame, block: int = BLOCK_LINES) -> DataFrame:
     first line and ``record`` (its lines joined by a line break). Empty
     lines outside quotes, such as trailing empty lines, are not records.
     """
-    cleaned = clean_lines(lines).withColumn(
-        "_q", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))).cast("long")
+    cleaned = clean_lines(lines).select(
+        "*",
+        F.floor(F.col("line_no") / block).alias("_block"),
+        F.col("line").rlike(OPENS).cast("int").alias("_after_0"),
+        F.col("line").rlike(STAYS_OPEN).cast("int").alias("_after_1"),
+    )
+    either = _open_before(cleaned, ["path", "_block"], "line_no")
+    earlier = Window.partitionBy("path", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    for e in (0, 1):
+        either = either.withColumn(f"_start_{e}", ((F.col(f"_before_{e}") == 0) & (F.col("line") != "")).cast("long"))
+    either = either.withColumns({f"_count_{e}": F.coalesce(F.sum(f"_start_{e}").over(earlier), F.lit(0)) for e in (0, 1)})
+
+    def end(e: int) -> Column:
+        after = F.when(F.col(f"_before_{e}") == 0, F.col("_after_0")).otherwise(F.col("_after_1"))
+        return F.max_by(after, "line_no").alias(f"_after_{e}")
+
+    blocks = either.groupBy("path", "_block").agg(end(0), end(1), *[F.sum(f"_start_{e}").alias(f"_starts_{e}") for e in (0, 1)])
+    across = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.col("_before_0") == 1
+    starts = F.when(inside, F.col("_starts_1")).otherwise(F.col("_starts_0"))
+    entered = _open_before(blocks, ["path"], "_block").select(
+        "path", "_block", inside.alias("_inside"), F.coalesce(F.sum(starts).over(across), F.lit(0)).alias("_offset")
     )
-    scanned = exclusive_running_sum(cleaned, "path", "line_no", "_q", "_qbefore", block)
-    outside = (F.col("_qbefore") % 2) == 0
-    starts = scanned.withColumn("_start", (outside & (F.col("line") != "")).cast("long")).withColumn(
-        "_skip", outside & (F.col("line") == "")
+
+    def case(name: str) -> Column:
+        return F.when(F.col("_inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+
+    numbered = either.join(entered, ["path", "_block"]).select(
+        "path", "landed_at", "line_no", "line", "_after_0", "_after_1",
+        case("_before").alias("_open"), case("_start").alias("_start"), (F.col("_offset") + case("_count")).alias("_earlier"),
     )
-    numbered = exclusive_running_sum(starts, "path", "line_no", "_start", "_sbefore", block)
-    numbered = numbered.where(~F.col("_skip")).withColumn(
-        "_rec", F.col("_sbefore") + F.col("_start") - 1
-    ).where(F.col("_rec") >= 1)
+    numbered = numbered.where((F.col("_open") == 1) | (F.col("line") != ""))
+    numbered = numbered.withColumn("_rec", F.col("_earlier") + F.col("_start") - 1).where("_rec >= 1")
 
     # A record that opens and closes on one line needs no grouping; only the
     # lines of multi-line records are shuffled together.
-    closes = ((F.col("_qbefore") + F.col("_q")) % 2) == 0
+    closes = F.when(F.col("_open") == 0, F.col("_after_0")).otherwise(F.col("_after_1")) == 0
     single = numbered.where((F.col("_start") == 1) & closes).select(
         "path", "landed_at", F.col("_rec").alias("file_row"), "line_no", F.col("line").alias("record")
     )
@@ -198,6 +220,16 @@ def parse_records(recs: DataFrame, spec: TableSpec, strict: bool = False) -> Dat
     return out.withColumn("accepted", F.col("failed_column").isNull())
 
 
+def failed_column(values: Column, spec: TableSpec, strict: bool = False) -> Column:
+    """The first field of a record's values that fails its type, null if all fit."""
+    fails = [F.when(F.size(values) != len(spec.fields), F.lit("field count"))] if strict else []
+    for i, (name, dtype) in enumerate(spec.fields):
+        if not isinstance(dtype, T.StringType):
+            text = F.get(values, i)
+            fails.append(F.when(text.isNotNull() & typed_value(text, dtype).isNull(), F.lit(name)))
+    return F.coalesce(*fails)
+
+
 def under_prefix(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.where(F.col("path").startswith(prefix + "/"))
 

@@ -72,3 +72,14 @@ def test_running_sum_crosses_blocks(spark):
     recs = L.records(_lines(spark, "dim_campaign/g.csv", lines), block=3).collect()
     by_row = {r.file_row: r.record for r in recs}
     assert by_row[6] == '6,"x\ny\nz",c' and by_row[7] == "7,n,c" and len(by_row) == 7
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark):
+    # Made-up campaign names with inch marks, and a quoted line break right after them.
+    lines = ["a,b,c", '1,15" screen,S', "2,n,c", '3,"x', '27" wide",c', '4,5",c', '5,"a ""b""",c', '6,"open', "", 'end",c', "7,n,c"]
+    for block in (2, 3, 100):
+        recs = L.records(_lines(spark, "dim_campaign/h.csv", lines), block=block)
+        names = {r.campaign_id: r.campaign_name for r in L.parse_records(recs, CAMPAIGN).collect()}
+        assert names[1] == '15" screen' and names[2] == "n" and names[4] == '5"' and names[5] == 'a "b"'
+        assert names[6] == "open\n\nend" and names[7] == "n"
+        assert sorted(r.file_row for r in recs.collect()) == list(range(1, len(names) + 1))
