@@ -33,6 +33,45 @@ def pending_changes(raw: DataFrame, consumed_through=None, high=None) -> DataFra
     )
 
 
+IMAGE = ("campaign_id", "campaign_name", "channel", "loaded_at")
+
+
+def _images(feed: DataFrame) -> DataFrame:
+    """The feed's images, with their place (`at`): a change's old image comes before its new one."""
+    rows = feed.where(F.col("action").isin("DELETE", "INSERT"))
+    return rows.select("source_file", "file_row", "change_no", F.struct("change_no", "action", F.struct(*IMAGE).alias("image")).alias("at"))
+
+
+def net_changes(feed: DataFrame, after=None, up_to=None) -> DataFrame:
+    """First and last state of each raw row that the changes in a range altered.
+
+    ``feed`` has numbered DELETE and INSERT images; those with ``after < change_no <= up_to``
+    count. A row that ends as it began gives nothing, a new one only an INSERT and a removed
+    one only a DELETE.
+    """
+    images = _images(feed)
+    if after is not None:
+        images = images.where(F.col("change_no") > after)
+    if up_to is not None:
+        images = images.where(F.col("change_no") <= up_to)
+    ends = images.groupBy("source_file", "file_row").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    old = F.when(F.col("first.action") == "DELETE", F.col("first.image"))
+    new = F.when(F.col("last.action") == "INSERT", F.col("last.image"))
+    states = ends.select("source_file", "file_row", old.alias("old"), new.alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    pair = F.array(*[F.struct(F.lit(action).alias("action"), F.col(c).alias("image")) for action, c in (("DELETE", "old"), ("INSERT", "new"))])
+    out = states.select("source_file", "file_row", both.alias("is_update"), F.explode(pair).alias("row")).where("row.image is not null")
+    return out.select("row.image.campaign_id", "row.image.campaign_name", "row.image.channel", "source_file", "file_row", "row.image.loaded_at", "row.action", "is_update")
+
+
+def changed_rows(raw_campaign: DataFrame, feed: DataFrame) -> DataFrame:
+    """The raw campaign rows as all changes of the feed leave them."""
+    last = _images(feed).groupBy("source_file", "file_row").agg(F.max("at").alias("last"))
+    kept = raw_campaign.join(last, ["source_file", "file_row"], "left_anti")
+    new = last.where("last.action = 'INSERT'").select("source_file", "file_row", "last.image.*")
+    return kept.unionByName(new, allowMissingColumns=True)
+
+
 def rekey_matches(raw_campaign: DataFrame, match_name: str, new_id: int):
     """Condition of the rows a re-key by name changes."""
     return (F.col("campaign_name") == F.lit(match_name)) & (
@@ -75,3 +114,19 @@ def apply_rekey(warehouse, match_name: str, new_id: int) -> DataFrame:
     rows = warehouse.spark.read.schema(raw.schema).parquet(staged)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(warehouse.raw_path(CAMPAIGN))
     return warehouse.changes().where(F.col("_run") == run).drop("_run")
+
+
+def apply_feed(warehouse, feed: DataFrame) -> None:
+    """Bring a warehouse's raw campaigns to the state that a change feed leaves them in.
+
+    The net changes wait in ``changes/raw_campaign`` for the next merge. Applying a feed
+    again gives the same table.
+    """
+    run = uuid.uuid4().hex[:12]
+    raw = warehouse.raw_batches(CAMPAIGN)
+    staged = warehouse.path("work", run, "raw_campaign")
+    changed_rows(raw, feed).fillna(run, ["_batch"]).write.parquet(staged)
+    net_changes(feed).write.parquet(warehouse.path("changes", "raw_campaign", f"_run={run}"))
+    # Changed rows moved to a batch of their own, so a batch may have become empty: all are replaced.
+    rows = warehouse.spark.read.schema(raw.schema).parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_batch").parquet(warehouse.raw_path(CAMPAIGN))

@@ -8,9 +8,12 @@ is null. All measures of a visual are computed in one aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.calendar import as_date
 from spendlens.functions.measures import (
     base_totals,
     change_ratio,
@@ -24,7 +27,9 @@ from spendlens.functions.measures import (
     safe_divide,
 )
 from spendlens.operators.slicers import Slicers, calendar_month_name, in_calendar
-from spendlens.schemas import CURRENCY
+from spendlens.operators.time_intel import rolling_average
+from spendlens.schemas import CURRENCY, MONEY_TOTAL
+from spendlens.session import saved
 
 
 def _desc_spend_then(key: str):
@@ -181,8 +186,14 @@ def campaign_spend_rank(mart: DataFrame) -> DataFrame:
 
 
 def top_campaigns(mart: DataFrame, n: int = 5) -> DataFrame:
-    """Names ranked at most ``n``; ties can admit more than ``n`` names."""
-    return campaign_spend_rank(mart).where(F.col("spend_rank") <= n)
+    """Names ranked at most ``n``; ties can admit more than ``n`` names.
+
+    Only the ``n`` highest distinct spends are ranked; the names are joined to them.
+    """
+    per_name = mart.groupBy("campaign_name").agg(money_sum().alias("spend")).withColumn("_amount", F.coalesce("spend", F.lit(0)))
+    highest = per_name.select("_amount").distinct().orderBy(F.desc("_amount")).limit(n)
+    ranks = highest.withColumn("spend_rank", F.row_number().over(Window.orderBy(F.desc("_amount"))).cast("bigint"))
+    return per_name.join(F.broadcast(ranks), "_amount").select("campaign_name", "spend", "spend_rank")
 
 
 def channel_title(mart: DataFrame, slicers: Slicers | None) -> DataFrame:
@@ -255,10 +266,6 @@ def campaign_scorecard(mart: DataFrame, as_of) -> DataFrame:
     All conditional sums come from one aggregation over the mart; the rank
     is a window over the per-name result.
     """
-    import datetime as dt
-
-    from spendlens.functions.calendar import as_date
-
     day = as_date(as_of)
     month_start = day.replace(day=1)
     prev_start = (month_start - dt.timedelta(days=1)).replace(day=1)
@@ -360,3 +367,89 @@ def executive_summary(mart: DataFrame) -> DataFrame:
         cpc().alias("cpc"),
         cpa().alias("cpa"),
     )
+
+
+def in_utc(moment: dt.datetime) -> dt.datetime:
+    """The moment in UTC. One without a zone is in UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(dt.timezone.utc)
+
+
+def refresh_label(now: dt.datetime) -> str:
+    """The label that tells a report's reader when it was refreshed, in UTC."""
+    return f"Last refreshed: {in_utc(now):%d %b %Y %H:%M}"
+
+
+def last_refreshed(mart: DataFrame, now: dt.datetime) -> DataFrame:
+    """One row: the refresh label, and the newest day up to ``now`` that the mart covers."""
+    newest = mart.where(F.col("date") <= F.lit(in_utc(now).date())).agg(F.max("date").alias("data_through"))
+    return newest.select(F.lit(refresh_label(now)).alias("last_refreshed"), "data_through")
+
+
+def delivery_gaps(mart: DataFrame, as_of) -> DataFrame:
+    """Runs of days without any row between a campaign's first and last day, with the spend just before."""
+    days = mart.where(in_calendar(F.col("date"), as_of)).groupBy("campaign_id", "date").agg(
+        F.max("campaign_name").alias("campaign_name"), money_sum().alias("spend_before")
+    )
+    following = F.lead("date").over(Window.partitionBy("campaign_id").orderBy("date"))
+    gaps = days.withColumn("_next", following).where(F.datediff("_next", "date") > 1)
+    return gaps.select(
+        "campaign_id",
+        "campaign_name",
+        F.date_add("date", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        (F.datediff("_next", "date") - 1).cast("bigint").alias("missing_days"),
+        "spend_before",
+    )
+
+
+def hierarchy_performance(fact: DataFrame, ad: DataFrame, ad_group: DataFrame, campaign: DataFrame) -> DataFrame:
+    """Totals and ratios of every campaign, ad group and ad with facts, and its share of its parent's spend.
+
+    Facts are first summed per ad. That small table is saved, and all levels come from it.
+    """
+    sums = [F.sum(c).alias(c) for c in ("impressions", "clicks", "conversions")]
+    per_ad = fact.groupBy("ad_id").agg(*sums, F.sum("cost").alias("spend"))
+    groups = ad_group.select("ad_group_id", "campaign_id", "ad_group_name")
+    per_ad = per_ad.join(ad, "ad_id").join(groups, "ad_group_id").join(campaign.select("campaign_id", "campaign_name"), "campaign_id")
+    per_ad = saved(per_ad, "ad-totals")
+    everything = per_ad.agg(F.sum("spend").alias("spend")).first()["spend"]
+
+    def level(name: str, parent: str | None) -> DataFrame:
+        parent_id = F.max(parent) if parent else F.lit(None).cast("bigint")
+        rows = per_ad.groupBy(F.col(f"{name}_id").alias("id")).agg(
+            parent_id.alias("parent_id"), F.max(f"{name}_name").alias("name"),
+            *[count_sum(c).alias(c) for c in ("impressions", "clicks", "conversions")], money_sum("spend").alias("spend"),
+        )
+        whole = F.sum("spend").over(Window.partitionBy("parent_id")) if parent else F.lit(everything).cast(MONEY_TOTAL)
+        return rows.select(
+            F.lit(name).alias("level"), "*", ctr().alias("ctr"), cpa().alias("cpa"), safe_divide(F.col("spend"), whole).alias("spend_share")
+        )
+
+    return level("campaign", None).unionByName(level("ad_group", "campaign_id")).unionByName(level("ad", "ad_group_id"))
+
+
+def page_datasets(mart: DataFrame, as_of) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The data of every visual of the report with its key columns, all from one mart."""
+    spark = mart.sparkSession
+    return {
+        "kpi_totals": (kpi_totals(mart), ()),
+        "kpi_ratios": (kpi_ratios(mart), ()),
+        "daily_trend": (daily_trend(mart), ("date",)),
+        "spend_by_campaign": (spend_by_campaign(mart), ("campaign_name",)),
+        "channel_spend_share": (channel_spend_share(mart), ("channel",)),
+        "device_breakdown": (device_breakdown(mart), ("device",)),
+        "channel_month_matrix": (channel_month_matrix(mart, as_of), ("channel", "month_name")),
+        "geo_conversions": (geo_conversions(mart), ("country", "city")),
+        "geo_cpa": (geo_cpa(mart), ("country", "city")),
+        "spend_ctr_trend": (spend_ctr_trend(mart), ("date",)),
+        "rolling_trend": (rolling_average(spark, mart, as_of, ["clicks", "conversions"]), ("date",)),
+        "spend_mom_card": (spend_mom_card(spark, mart, as_of, None), ()),
+    }
+
+
+def measures_long(name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """A dataset in the shape that all share: a row for each of its rows and measures."""
+    labels = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+    measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in rows.columns if c not in keys]))
+    long = rows.select(F.lit(name).alias("dataset"), labels[0].alias("label_1"), labels[1].alias("label_2"), measures.alias("m"))
+    return long.select("dataset", "label_1", "label_2", "m.measure", "m.value")

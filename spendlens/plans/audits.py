@@ -19,8 +19,8 @@ from spendlens.operators.mart import ad_lineage, campaign_daily_mart, orphan_fac
 from spendlens.operators.slicers import hierarchy_filter
 from spendlens.operators.staging import latest_per_key
 from spendlens.plans.reports import MART_SQL
-from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT
-from spendlens.sources.tables import RawTables
+from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, SPECS
+from spendlens.sources.tables import RawTables, read_table
 
 
 def _raw(spark, root) -> RawTables:
@@ -415,3 +415,49 @@ def change_feed_pending(spark: SparkSession, root: str, consumed_through=None, h
 CHANGE_FEED_PENDING_SQL = """
 SELECT campaign_id, campaign_name, channel, source_file, file_row, loaded_at,
        'INSERT' AS action, false AS is_update FROM raw_campaign"""
+
+
+# --- campaign changes --------------------------------------------------------
+
+def held_back_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that each nightly merge held back, with the missing columns."""
+    raw = _raw(spark, root)
+    return Q.held_back_rows({s.name: raw.by_spec(s) for s in SPECS})
+
+
+def net_campaign_changes(spark: SparkSession, root: str, after_change: int | None = None, up_to_change: int | None = None) -> DataFrame:
+    """First and last state of every raw campaign row that the changes in a range altered."""
+    return C.net_changes(read_table(spark, root, "campaign_changes"), after_change, up_to_change)
+
+
+def campaign_rekey_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns that the pending changes leave without any raw row, and what the mart loses with them."""
+    raw = _raw(spark, root)
+    final = C.changed_rows(raw.campaign, read_table(spark, root, "campaign_changes"))
+    gone = latest_per_key(raw.campaign, CAMPAIGN, values=("campaign_name",)).join(
+        final.select("campaign_id").where("campaign_id is not null").distinct(), "campaign_id", "left_anti"
+    )
+    row = ["source_file", "file_row"]
+    moved = raw.campaign.select("campaign_id", *row).join(gone, "campaign_id", "left_semi").join(
+        final.select(*row, F.col("campaign_id").alias("to")), row
+    )
+    moved = moved.groupBy("campaign_id").agg(F.sort_array(F.collect_set("to")).alias("moved_to"))
+    groups = latest_per_key(raw.ad_group, AD_GROUP, values=("campaign_id",)).join(gone, "campaign_id", "left_semi")
+    ads = latest_per_key(raw.ad, AD, values=("ad_group_id",)).join(groups, "ad_group_id").select("ad_id", "campaign_id")
+    # The filter is on a key column, so it may come before the latest row per key is found.
+    facts = latest_per_key(raw.fact.join(ads, "ad_id", "left_semi"), FACT, values=("cost",)).groupBy("ad_id").agg(
+        F.count("*").alias("n"), F.sum("cost").alias("cost")
+    )
+    lost = ads.join(facts, "ad_id", "left").groupBy("campaign_id").agg(
+        F.count("*").alias("ads"), F.sum("n").alias("fact_rows"), F.sum("cost").cast("decimal(22,2)").alias("lost_spend")
+    )
+    counted = gone.join(moved, "campaign_id", "left").join(
+        groups.groupBy("campaign_id").agg(F.count("*").alias("ad_groups")), "campaign_id", "left"
+    ).join(lost, "campaign_id", "left")
+    return counted.select(
+        "campaign_id",
+        "campaign_name",
+        F.coalesce("moved_to", F.array().cast("array<bigint>")).alias("moved_to"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("ad_groups", "ads", "fact_rows")],
+        "lost_spend",
+    )

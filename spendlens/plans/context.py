@@ -7,14 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.calendar import as_date, utc_date
+from spendlens.functions.calendar import CALENDAR_START, as_date, utc_date
 from spendlens.operators.mart import mart_from_raw
 from spendlens.sources.tables import RawTables
 
 
 def latest_load_date(raw: RawTables) -> dt.date:
-    """The UTC date of the latest fact load: the data's own 'today'."""
-    return raw.fact.agg(utc_date(F.max("loaded_at")).alias("d")).first()["d"]
+    """The UTC date of the latest fact load: the data's own 'today'. Without any load, the calendar's first day."""
+    return raw.fact.agg(utc_date(F.max("loaded_at")).alias("d")).first()["d"] or CALENDAR_START
 
 
 def latest_load(raw: RawTables) -> dt.datetime:

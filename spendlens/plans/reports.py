@@ -11,12 +11,18 @@ the tests as an independent statement of the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import reports as R
 from spendlens.operators import time_intel as TI
+from spendlens.functions import calendar
+from spendlens.operators.mart import mart_from_raw, staging_from_raw
 from spendlens.operators.slicers import Slicers, apply_slicers
+from spendlens.plans.context import latest_load_date
+from spendlens.sources.tables import RawTables
 
 # Staging as a full merge defines it, the mart over it, and the report date:
 # the shared prefix of the SQL statements below.
@@ -90,7 +96,7 @@ REBUILD_CAMPAIGN_DAILY_MART_SQL = MART_SQL + "SELECT * FROM mart"
 
 def rebuild_campaign_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     """The daily campaign mart rebuilt in full from the raw tables."""
-    _, mart, _ = _inputs(spark, root)
+    mart = mart_from_raw(RawTables.read(spark, root))
     return mart
 
 
@@ -102,7 +108,7 @@ FROM mart"""
 
 def report_fact(spark: SparkSession, root: str) -> DataFrame:
     """The mart as the reporting layer reads it, spend as currency."""
-    _, mart, _ = _inputs(spark, root)
+    mart = mart_from_raw(RawTables.read(spark, root))
     return R.report_fact(mart)
 
 
@@ -137,7 +143,7 @@ FROM mart GROUP BY campaign_name ORDER BY spend DESC NULLS FIRST, campaign_name"
 
 def campaign_summary(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, clicks, conversions and spend per campaign name."""
-    _, mart, _ = _inputs(spark, root)
+    mart = mart_from_raw(RawTables.read(spark, root))
     return R.campaign_summary(mart)
 
 
@@ -149,7 +155,7 @@ FROM mart GROUP BY channel ORDER BY spend DESC NULLS FIRST, channel"""
 
 def channel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, clicks and spend per channel."""
-    _, mart, _ = _inputs(spark, root)
+    mart = mart_from_raw(RawTables.read(spark, root))
     return R.channel_summary(mart)
 
 
@@ -160,20 +166,23 @@ FROM mart GROUP BY date ORDER BY date"""
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and conversions per date across all campaigns."""
-    _, mart, _ = _inputs(spark, root)
+    mart = mart_from_raw(RawTables.read(spark, root))
     return R.daily_trend(mart)
 
 
 # --- cards and charts (slicable) -----------------------------------------
 
 def _sliced(spark, root, slicers, as_of=None):
-    raw, mart, day = _inputs(spark, root, as_of)
-    return apply_slicers(mart, slicers, day), day
+    """The sliced mart. The calendar's end is looked up only for slicers that need it."""
+    if slicers is not None and slicers.date_sliced:
+        _, mart, day = _inputs(spark, root, as_of)
+        return apply_slicers(mart, slicers, day)
+    return apply_slicers(mart_from_raw(RawTables.read(spark, root)), slicers)
 
 
 def sliced_mart(spark: SparkSession, root: str, slicers: Slicers | None = None, as_of=None) -> DataFrame:
     """Mart rows kept by the report slicers (all rows without slicers)."""
-    return _sliced(spark, root, slicers, as_of)[0]
+    return _sliced(spark, root, slicers, as_of)
 
 
 SLICED_MART_SQL = MART_SQL + "SELECT * FROM mart"
@@ -188,7 +197,7 @@ FROM mart"""
 
 def kpi_totals(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """One row: total impressions, clicks, conversions and spend."""
-    return R.kpi_totals(_sliced(spark, root, slicers)[0])
+    return R.kpi_totals(_sliced(spark, root, slicers))
 
 
 _TOTALS = """CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(clicks) AS BIGINT) AS clicks,
@@ -202,7 +211,7 @@ FROM (SELECT {_TOTALS} FROM mart) t"""
 
 def kpi_ratios(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """One row: CTR, CVR, CPC and CPA over the selection."""
-    return R.kpi_ratios(_sliced(spark, root, slicers)[0])
+    return R.kpi_ratios(_sliced(spark, root, slicers))
 
 
 MEASURES_BY_CAMPAIGN_SQL = MART_SQL + f"""
@@ -215,7 +224,7 @@ FROM (SELECT campaign_name, {_TOTALS} FROM mart GROUP BY campaign_name) t"""
 
 def measures_by_campaign(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Nine measures per campaign name."""
-    return R.measures_by_campaign(_sliced(spark, root, slicers)[0])
+    return R.measures_by_campaign(_sliced(spark, root, slicers))
 
 
 CPM_BY_CHANNEL_DEVICE_SQL = MART_SQL + f"""
@@ -227,7 +236,7 @@ FROM (SELECT channel, device, CAST(SUM(impressions) AS BIGINT) AS impressions,
 
 def cpm_by_channel_device(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Cost per thousand impressions per channel and device."""
-    return R.cpm_by_channel_device(_sliced(spark, root, slicers)[0])
+    return R.cpm_by_channel_device(_sliced(spark, root, slicers))
 
 
 SPEND_BY_CAMPAIGN_SQL = MART_SQL + """
@@ -237,7 +246,7 @@ FROM mart GROUP BY campaign_name ORDER BY spend DESC NULLS FIRST, campaign_name"
 
 def spend_by_campaign(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Spend per campaign name, highest first."""
-    return R.spend_by_campaign(_sliced(spark, root, slicers)[0])
+    return R.spend_by_campaign(_sliced(spark, root, slicers))
 
 
 CHANNEL_SPEND_SHARE_SQL = MART_SQL + f"""
@@ -247,7 +256,7 @@ FROM (SELECT channel, CAST(SUM(total_spend) AS DECIMAL(22,2)) AS spend FROM mart
 
 def channel_spend_share(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Spend per channel and its share of all spend."""
-    return R.channel_spend_share(_sliced(spark, root, slicers)[0])
+    return R.channel_spend_share(_sliced(spark, root, slicers))
 
 
 DEVICE_BREAKDOWN_SQL = MART_SQL + """
@@ -257,7 +266,7 @@ FROM mart GROUP BY device"""
 
 def device_breakdown(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Impressions and clicks per device."""
-    return R.device_breakdown(_sliced(spark, root, slicers)[0])
+    return R.device_breakdown(_sliced(spark, root, slicers))
 
 
 CHANNEL_MONTH_MATRIX_SQL = MART_SQL + """
@@ -268,7 +277,8 @@ FROM mart, params p GROUP BY 1, 2"""
 
 def channel_month_matrix(spark: SparkSession, root: str, slicers: Slicers | None = None, as_of=None) -> DataFrame:
     """Spend by channel and calendar month name, years added together."""
-    mart, day = _sliced(spark, root, slicers, as_of)
+    _, mart, day = _inputs(spark, root, as_of)
+    mart = apply_slicers(mart, slicers, day)
     return R.channel_month_matrix(mart, day)
 
 
@@ -278,7 +288,7 @@ SELECT country, city, CAST(SUM(conversions) AS BIGINT) AS conversions FROM mart
 
 def geo_conversions(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Conversions per country and city."""
-    return R.geo_conversions(_sliced(spark, root, slicers)[0])
+    return R.geo_conversions(_sliced(spark, root, slicers))
 
 
 GEO_CPA_SQL = MART_SQL + f"""
@@ -290,7 +300,7 @@ ORDER BY cpa NULLS FIRST, country NULLS FIRST, city NULLS FIRST"""
 
 def geo_cpa(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Spend and cost per acquisition per country and city, lowest CPA first."""
-    return R.geo_cpa(_sliced(spark, root, slicers)[0])
+    return R.geo_cpa(_sliced(spark, root, slicers))
 
 
 SPEND_CTR_TREND_SQL = MART_SQL + f"""
@@ -301,7 +311,7 @@ FROM (SELECT date, CAST(SUM(total_spend) AS DECIMAL(22,2)) AS spend, CAST(SUM(cl
 
 def spend_ctr_trend(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Daily spend and click-through rate."""
-    return R.spend_ctr_trend(_sliced(spark, root, slicers)[0])
+    return R.spend_ctr_trend(_sliced(spark, root, slicers))
 
 
 CAMPAIGN_SPEND_RANK_SQL = MART_SQL + """
@@ -311,7 +321,7 @@ FROM (SELECT campaign_name, CAST(SUM(total_spend) AS DECIMAL(22,2)) AS spend FRO
 
 def campaign_spend_rank(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Dense spend rank of campaign names within the selection."""
-    return R.campaign_spend_rank(_sliced(spark, root, slicers)[0])
+    return R.campaign_spend_rank(_sliced(spark, root, slicers))
 
 
 TOP_FIVE_CAMPAIGNS_SQL = MART_SQL + """
@@ -323,7 +333,7 @@ SELECT * FROM (
 
 def top_five_campaigns(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """Campaign names ranked in the top five by spend, ties included."""
-    return R.top_campaigns(_sliced(spark, root, slicers)[0], 5)
+    return R.top_campaigns(_sliced(spark, root, slicers), 5)
 
 
 CHANNEL_TITLE_SQL = MART_SQL + "SELECT 'All Channels' AS title"
@@ -331,7 +341,7 @@ CHANNEL_TITLE_SQL = MART_SQL + "SELECT 'All Channels' AS title"
 
 def channel_title(spark: SparkSession, root: str, slicers: Slicers | None = None) -> DataFrame:
     """The report title naming the selected channel."""
-    return R.channel_title(_sliced(spark, root, slicers)[0], slicers)
+    return R.channel_title(_sliced(spark, root, slicers), slicers)
 
 
 def campaign_selection_filter(spark: SparkSession, root: str, campaign_ids=None) -> DataFrame:
@@ -340,7 +350,7 @@ def campaign_selection_filter(spark: SparkSession, root: str, campaign_ids=None)
     Without a selection, the campaigns of the first mart date are selected,
     as a report opened on its first page would show them.
     """
-    _, mart, _ = _inputs(spark, root)
+    mart = mart_from_raw(RawTables.read(spark, root))
     if campaign_ids is None:
         first = mart.agg(F.min("date").alias("d"))
         chosen = mart.join(first, mart["date"] == first["d"]).select("campaign_id").distinct()
@@ -404,7 +414,7 @@ def executive_summary_page(spark: SparkSession, root: str, slicers: Slicers | No
     per-campaign bars in one pass over the sliced mart. ``dataset`` names
     the visual each row feeds.
     """
-    mart = _sliced(spark, root, slicers)[0]
+    mart = _sliced(spark, root, slicers)
     return R.executive_summary(mart)
 
 
@@ -572,3 +582,28 @@ def spend_mom_card(spark: SparkSession, root: str, slicers: Slicers | None = Non
     """One card: selected months' spend against the months just before."""
     _, mart, day = _inputs(spark, root, as_of)
     return R.spend_mom_card(spark, mart, day, slicers)
+
+
+# --- calendar, gaps, drill-down, refresh label ------------------------------
+
+def date_dimension(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The report calendar, one row per day through ``as_of``."""
+    return calendar.date_dimension(spark, latest_load_date(RawTables.read(spark, root)) if as_of is None else as_of)
+
+
+def delivery_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Days on which a running campaign has no data at all."""
+    _, mart, day = _inputs(spark, root, as_of)
+    return R.delivery_gaps(mart, day)
+
+
+def hierarchy_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, ratios and spend share of every campaign, ad group and ad."""
+    staging = staging_from_raw(RawTables.read(spark, root))
+    return R.hierarchy_performance(staging["fact"], staging["ad"], staging["ad_group"], staging["campaign"])
+
+
+def report_last_refreshed(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """When the report was refreshed (the clock, without ``now``) and the newest day it covers."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return R.last_refreshed(mart_from_raw(RawTables.read(spark, root)), now)

@@ -158,3 +158,28 @@ def stream_campaign_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     seed(wh, {**raw, FACT.name: raw[FACT.name].limit(0)})
     S.upsert_fact_stream(spark, wh, _feed(root, FACT.name), wh.path("checkpoints", "totals"), rollup=True)
     return wh.campaign_daily_totals()
+
+
+def staging_change_pairs_merge(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Staging campaigns after a merge of the raw rows and one of their later changes."""
+    wh, now = _warehouse(spark, "changes"), _clock(now)
+    wh.append_batch(wh.raw_path(CAMPAIGN), read_table(spark, root, CAMPAIGN.name).select(*CAMPAIGN.raw_schema().fieldNames()), "seed")
+    wh.refresh_staging(CAMPAIGN, now)
+    C.apply_feed(wh, read_table(spark, root, "campaign_changes"))
+    wh.refresh_staging(CAMPAIGN, now)
+    return wh.staging(CAMPAIGN)
+
+
+def warehouse_profile(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Type, rule, rows and nulls of every column of the warehouse after a nightly refresh."""
+    wh = _warehouse(spark, "profile")
+    seed(wh, _raw(spark, root))
+    wh.daily_refresh(_clock(now))
+    return wh.profile()
+
+
+def report_refresh(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Run the nightly refresh, then publish the data of every report visual from the stored mart."""
+    wh, now = _warehouse(spark, "report"), _clock(now)
+    seed(wh, _raw(spark, root))
+    return wh.publish_report(wh.daily_refresh(now), now)

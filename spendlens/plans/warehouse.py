@@ -10,6 +10,7 @@ Layout under the warehouse root (a folder shared by the cluster)::
     changes/raw_campaign/_run=<id>/   images of changed raw rows, until a merge consumes them
     staging/<table>/[ym=<yyyy-MM>/]   current rows; facts partitioned by month
     mart/ym=<yyyy-MM>/                the daily campaign mart
+    reports/<dataset>/                data of each report visual
     work/<run id>/...                 staged results before they are published
     state/                            append-only log of staged and published runs
 
@@ -34,11 +35,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.operators import reports as R
 from spendlens.operators.mart import campaign_daily_mart
 from spendlens.operators.staging import ORDER, has_required, held_back
 from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, LOAD_LOG_SCHEMA, MART_SCHEMA, SPECS, TableSpec
@@ -359,6 +362,37 @@ class Warehouse:
         self.rebuild_mart()
         return self.mart()
 
+    # --- reports -------------------------------------------------------------
+
+    def publish_report(self, mart: DataFrame, now: dt.datetime) -> DataFrame:
+        """Write the data of each visual as a table under ``reports/``; return all in one shape, with the refresh label."""
+        parts = []
+        for name, (rows, keys) in R.page_datasets(mart, now.date()).items():
+            path = self.path("reports", name)
+            rows.write.mode("overwrite").parquet(path)
+            parts.append(R.measures_long(name, self._read(path, rows.schema), keys))
+        return reduce(DataFrame.unionByName, parts).withColumn("last_refreshed", F.lit(R.refresh_label(now)))
+
+    def profile(self) -> DataFrame:
+        """One row for each column of the nine tables: its type, whether it is required, and the table's rows and its nulls."""
+        tables = []
+        for spec in SPECS:
+            name = f"{spec.prefix}_daily" if spec is FACT else spec.prefix
+            tables += [("raw", name, self.raw(spec), ()), ("staging", name, self.staging(spec), spec.required)]
+        tables.append(("analytics", "fact_campaign_performance_daily", self.mart(), ("date", "campaign_id")))
+        parts = []
+        for layer, name, rows, required in tables:
+            counts = rows.agg(F.count("*").alias("_rows"), *[F.count(c).alias(c) for c in rows.columns])
+            columns = [
+                F.struct(
+                    F.lit(f.name).alias("column_name"), F.lit(i).cast("bigint").alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                    F.lit(f.name in required).alias("required"), F.col("_rows").alias("row_count"), (F.col("_rows") - F.col(f.name)).alias("null_count"),
+                )
+                for i, f in enumerate(rows.schema, 1)
+            ]
+            parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
+        return reduce(DataFrame.unionByName, parts)
+
 
 def seed(warehouse: Warehouse, raw_tables: dict[str, DataFrame], load_log: DataFrame | None = None) -> None:
     """Start a warehouse from existing raw tables and an existing load log."""
