@@ -1,7 +1,9 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
-Both sides are brought to templates: numbers, names within a sentence and units after a
-number become placeholders. Five-word windows of the templates are joined by hash. A
+Both sides are brought to templates: numbers, names and units after a number become
+placeholders. A capitalised word is a name, also where a sentence begins, unless many sentences
+begin with it. Questions are also looked for with plain words in the place of names, so a noun
+that begins a sentence on one side only, or a copy in small letters, is found too. Five-word windows of the templates are joined by hash. A
 question found that way counts if most of its windows stand in the document and its slots
 were filled consistently: one value for each old one. All of it is DataFrame functions.
 """
@@ -25,6 +27,13 @@ UNITS = (
     "percent dollar dollars cent cents euro euros kmh mph watt watts volt volts degree degrees"
 ).split()
 
+#: Capitalised words that say nothing of a name.
+OPENERS = (
+    "The This That These Those There Then Than They Their It Its He She His Her We Our You Your My An And But Or So Yet If When While Where What Which Who Whose Why How "
+    "In On At By For From To Of With Without After Before During Since Until As Because Although Each Every All Both Some Any Many Most Much More One Two Three "
+    "Is Are Was Were Do Does Did Has Have Had Can Could Will Would Should Let Find Given Suppose Assume Calculate Determine Now Next Later Finally First Second Also However Not No Yes"
+).split()
+
 _NUMBER, _NAME, _UNIT = "0number", "0name", "0unit"
 
 
@@ -34,15 +43,21 @@ def _separated(text: Column) -> Column:
     return F.regexp_replace(text, r"(\d)(?=\p{L})", "$1 ")
 
 
-def _template(text: Column) -> Column:
-    """Placeholders in a separated text, one for each word that they replace."""
-    text = F.regexp_replace(text, r"\p{Lu}(?<=\p{L},? .)\p{Ll}+", _NAME)
+#: Capitalised words: all but openers, and all that follow another word of their sentence.
+_CAPITALISED = r"(?<![\p{L}\p{M}\p{N}_])%s\p{Lu}[\p{L}\p{M}]*\p{Ll}[\p{L}\p{M}]*"
+_NAMES = _CAPITALISED % rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))"
+_INNER_NAMES = _CAPITALISED % r"(?<=[\p{L}\p{M}\p{N}],? )"
+
+
+def _template(text: Column, names: str | None = _NAMES) -> Column:
+    """Placeholders in a separated text, one for each word that they replace. `names` is the pattern of names."""
+    text = F.regexp_replace(text, names, _NAME) if names else text
     text = F.regexp_replace(text, r"\b\d[\d_]*", _NUMBER)
     return F.regexp_replace(F.lower(text), rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})\b", _UNIT)
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, r"[^\p{L}\p{N}_]+"), lambda word: word != "")
+    return F.filter(F.split(text, r"[^\p{L}\p{M}\p{N}_]+"), lambda word: word != "")
 
 
 def _once(value: Column, then) -> Column:
@@ -71,9 +86,12 @@ def contaminated(
     find nothing. Repeated rows count once.
     """
     items = questions.select(F.col(item).alias("item"), _separated(F.col(question)).alias("text")).where("text is not null and item is not null").distinct()
-    items = items.select("item", _words("text").alias("old"), _words(_template(F.col("text"))).alias("template"))
-    items = saved(items.where(F.size("template") >= WINDOW + STRIDE - 1).select("*", _windows(F.col("template"), 1).alias("own")), "questions")
-    wanted = saved(items.select("item", F.explode("own").alias("window")).distinct(), "windows")
+    readings = F.array(*(_windows(_words(_template(F.col("text"), names)), 1) for names in (_NAMES, _INNER_NAMES, None)))
+    items = items.select("item", _words("text").alias("old"), _words(_template(F.col("text"))).alias("template"), readings.alias("readings"))
+    # The hashes that each window of the question may have in a document.
+    own = F.transform(F.col("readings")[0], lambda _, i: F.array_distinct(F.transform("readings", lambda reading: F.get(reading, i))))
+    items = saved(items.where(F.size("template") >= WINDOW + STRIDE - 1).select("item", "old", "template", own.alias("own")), "questions")
+    wanted = saved(items.select("item", F.explode(F.flatten("own")).alias("window")).distinct(), "windows")
 
     source = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     windows = source.select("id", F.explode(_windows(_words(_template(_separated(F.col("text")))), STRIDE)).alias("window"))
@@ -84,7 +102,7 @@ def contaminated(
     full = separated.select("id", "item", F.struct(_words("text").alias("words"), _windows(_words(_template(F.col("text"))), 1).alias("windows")).alias("doc"))
     both = full.join(items, "item")
     # Where each window of the question stands in the document, less where it stands in the question.
-    shifts = _once(F.struct("own", "doc.windows"), lambda x: F.transform(x["own"], lambda w, i: F.nullif(F.array_position(x["windows"], w), F.lit(0)) - i))
+    shifts = _once(F.struct("own", "doc.windows"), lambda x: F.transform(x["own"], lambda ways, i: F.nullif(F.array_max(F.transform(ways, lambda w: F.array_position(x["windows"], w))), F.lit(0)) - i))
     placed = saved(both.select("id", "item", "old", "template", F.size("own").alias("size"), "doc.words", F.filter(shifts, lambda s: s.isNotNull()).alias("shifts")), "placed")
     placed = placed.where(F.size("shifts") >= F.lit(similarity) * F.col("size"))
     most = F.array_max(F.transform(F.array_distinct("shifts"), lambda s: F.struct(F.size(F.filter("shifts", lambda x: x == s)).alias("n"), s.alias("shift"))))

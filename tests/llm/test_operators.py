@@ -101,6 +101,16 @@ def test_questions_are_found_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1)]
 
 
+def test_questions_are_found_with_other_names_where_sentences_begin(spark):
+    question = "Tom has 12 apples. Sara gives him 5 more. How many apples does Tom have now?"
+    other = "Anna has 31 apples. Ben gives him 8 more. How many apples does Anna have now?"
+    nouns = "Apples cost 3 dollars at the small shop. Pears cost more than that at the market."
+    items = spark.createDataFrame([(1, question), (2, nouns)], "item_id long, text string")
+    texts = [other, question.lower(), f"We know that a{nouns[1:]}", sentence(1, 50)]
+    found = decontamination.contaminated(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 2)]
+
+
 def bag(text):
     words = (text or "").split()
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
