@@ -5,7 +5,7 @@ placeholders. A capitalised word is a name, also where a sentence begins, unless
 begin with it. Questions are also looked for with plain words in the place of names, so a noun
 that begins a sentence on one side only, or a copy in small letters, is found too. Five-word windows of the templates are joined by hash. A
 question found that way counts if most of its windows stand in the document and its slots
-were filled consistently: one value for each old one. All of it is DataFrame functions.
+were filled consistently: one value for each old one. Words may be added or missing between them. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ _INNER_NAMES = _CAPITALISED % r"(?<=[\p{L}\p{M}\p{N}],? )"
 
 def _template(text: Column, names: str | None = _NAMES) -> Column:
     """Placeholders in a separated text, one for each word that they replace. `names` is the pattern of names."""
-    text = F.regexp_replace(text, names, _NAME) if names else text
     text = F.regexp_replace(text, r"\b\d[\d_]*", _NUMBER)
+    text = F.regexp_replace(text, names, _NAME) if names else text
     return F.regexp_replace(F.lower(text), rf"(?<={_NUMBER} )(?:{'|'.join(UNITS)})\b", _UNIT)
 
 
@@ -101,19 +101,39 @@ def contaminated(
     separated = source.join(pairs, "id").select("id", "item", _separated(F.col("text")).alias("text"))
     full = separated.select("id", "item", F.struct(_words("text").alias("words"), _windows(_words(_template(F.col("text"))), 1).alias("windows")).alias("doc"))
     both = full.join(items, "item")
-    # Where each window of the question stands in the document, less where it stands in the question.
-    shifts = _once(F.struct("own", "doc.windows"), lambda x: F.transform(x["own"], lambda ways, i: F.nullif(F.array_max(F.transform(ways, lambda w: F.array_position(x["windows"], w))), F.lit(0)) - i))
-    placed = saved(both.select("id", "item", "old", "template", F.size("own").alias("size"), "doc.words", F.filter(shifts, lambda s: s.isNotNull()).alias("shifts")), "placed")
-    placed = placed.where(F.size("shifts") >= F.lit(similarity) * F.col("size"))
-    most = F.array_max(F.transform(F.array_distinct("shifts"), lambda s: F.struct(F.size(F.filter("shifts", lambda x: x == s)).alias("n"), s.alias("shift"))))
+    # The document's windows that the question has too, with their places.
+    places = _once(
+        F.struct(F.flatten("own").alias("own"), "doc.windows"),
+        lambda x: F.filter(F.transform(x["windows"], lambda w, at: F.struct(w.alias("window"), at.alias("at"))), lambda place: F.array_contains(x["own"], place["window"])),
+    )
+    placed = both.select("id", "item", "old", "template", "own", "doc.words", places.alias("places"))
+    # For each window of the question, where it stands in the document, less where it stands in the question.
+    shifts = F.transform("own", lambda ways, i: F.transform(F.filter("places", lambda place: F.array_contains(ways, place["window"])), lambda place: place["at"] - i))
+    placed = saved(placed.select("id", "item", "old", "template", "words", shifts.alias("shifts")), "placed")
+    size = F.size("shifts")
+    placed = placed.where(F.size(F.filter("shifts", lambda own: F.size(own) > 0)) >= F.lit(similarity) * size)
+
+    # A copy with few enough edits has a run of so many windows at one shift. Each such shift may be a copy's.
+    run = F.lit(similarity) * size / (F.lit((1 - similarity) / (WINDOW - 1)) * size + 1)
+    counts = placed.select("id", "item", F.explode(F.flatten("shifts")).alias("anchor"), run.alias("run")).groupBy("id", "item", "anchor").agg(F.count("*").alias("n"), F.first("run").alias("run"))
+    most = counts.groupBy("id", "item").agg(F.max("n").alias("most"))
+    anchors = counts.join(most, ["id", "item"]).where("n >= least(run, most)").select("id", "item", "anchor")
+    # Windows count within a question's length of the copy, or else in the whole document.
+    tried = placed.join(anchors, ["id", "item"]).withColumn("reach", F.explode(F.array(F.size("old"), F.lit(2**31 - 1))))
+    far = lambda shift: F.abs(shift - F.col("anchor"))
+    nearest = F.transform("shifts", lambda own: F.array_min(F.transform(F.filter(own, lambda s: far(s) <= F.col("reach")), lambda s: F.struct(far(s).alias("far"), s.alias("shift")))))
+    tried = tried.select("id", "item", "old", "template", "words", nearest.alias("nearest"))
+    tried = tried.withColumn("found", F.size(F.filter("nearest", lambda x: x.isNotNull())) / F.size("nearest")).where(F.col("found") >= similarity)
+    # A slot is read by the nearest of the windows that cover it. One without such a window tells nothing.
+    covering = lambda i: F.slice("nearest", F.greatest(i - (WINDOW - 2), F.lit(1)), F.least(i + 1, F.lit(WINDOW)))
     slots = F.filter(
-        F.transform("template", lambda word, i: F.struct(word.alias("kind"), F.get("old", i).alias("old"), F.get("words", (i + F.col("shift") - 1).cast("int")).alias("new"))),
+        F.transform("template", lambda word, i: F.struct(word.alias("kind"), F.lower(F.get("old", i)).alias("old"), F.lower(F.get("words", i + F.array_min(covering(i))["shift"])).alias("new"))),
         lambda slot: slot["kind"].isin(_NUMBER, _NAME, _UNIT),
     )
-    filled = placed.select("*", most["shift"].alias("shift")).select("id", "item", (F.size("shifts") / F.col("size")).alias("found"), slots.alias("slots"))
-    values = lambda part: F.size(F.array_distinct(F.transform("slots", part)))
-    consistent = (values(lambda s: F.struct(s["old"], s["new"])) == values(lambda s: s["old"])) & (values(lambda s: F.struct(s["old"], s["new"])) == values(lambda s: s["new"]))
-    result = filled.where(consistent).select("id", "item", "found", F.size("slots").alias("slots"), F.size(F.filter("slots", lambda s: ~s["old"].eqNullSafe(s["new"]))).alias("changed"))
+    filled = tried.select("id", "item", "found", slots.alias("slots")).withColumn("read", F.filter("slots", lambda slot: slot["new"].isNotNull()))
+    values = lambda part: F.size(F.array_distinct(F.transform("read", part)))
+    consistent = values(lambda s: F.struct(s["old"], s["new"])) == values(lambda s: s["old"])
+    result = filled.where(consistent).select("id", "item", "found", F.size("slots").alias("slots"), F.size(F.filter("read", lambda s: s["old"] != s["new"])).alias("changed"))
     return result.groupBy("id", "item").agg(F.max("found").alias("found"), F.max("slots").alias("slots"), F.min("changed").alias("changed")).withColumnsRenamed({"id": key, "item": item})
 
 

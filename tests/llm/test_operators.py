@@ -111,6 +111,18 @@ def test_questions_are_found_with_other_names_where_sentences_begin(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 2)]
 
 
+def test_slots_are_read_beside_added_words_and_may_share_a_value(spark):
+    question = "Every morning Anna picks 12 apples and 3 pears in the old garden behind the house and then sells 5 of them at the market so that Anna has 12 fewer when evening comes"
+    longer = question.replace("in the old garden", "in the very old garden")
+    shared = question.replace("3 pears", "4 pears").replace("sells 5", "sells 4")
+    mixed = question.replace("that Anna", "that Ben")
+    texts = [longer, shared, mixed, f"{mixed}. {sentence(1, 50)}. {longer}", sentence(1, 50)]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.contaminated(documents(spark, texts), items).collect()}
+    assert sorted(found) == [0, 1, 3]
+    assert [found[i].changed for i in (0, 1)] == [0, 2] and found[0].slots == 6
+
+
 def bag(text):
     words = (text or "").split()
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
