@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.common_words import COMMON
 from spendlens.llm.words import steps
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -29,10 +30,13 @@ GUESSES = 10.0
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+#: A named value: between quotes, or up to white space or a closing tag. Tags closed before it are passed over.
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|credentials?|token|auth|(?:api|access|private)[_-]?key)["']?\s{0,9}(?::|=>?)\s{0,9}["']?([^\s"'<>${}]{8,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|credentials?|token|auth|(?:api|access|private)[_-]?key)["']?\s{0,9}(?::|=>?)\s{0,9}(?:</\w{1,20}>\s{0,9}){0,9}+"""
+    r"""(?:"(?P<double>(?:\\.|[^"\\\n])*+)"|'(?P<single>(?:\\.|[^'\\\n])*+)'|["']?(?P<bare>(?:(?!</\w)\S){8,}))""",
     re.IGNORECASE | re.ASCII,
 )
+_TEMPLATE = re.compile(r"\$\{[^{}]*\}|\$\{\{[^{}]*\}\}|(?:<[^<>]*>)+")
 _ASSIGN_NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _CONTEXT_NAMES = (*_ASSIGN_NAMES, "passphrase", "passcode", "pwd", "credential", "auth", "api-key", "accesskey", "access_key", "access-key", "privatekey", "private_key", "private-key")
 
@@ -44,8 +48,8 @@ WORDS = (
     "example sample token key pass temp demo server database system access private public company "
     "letmein trustno flower cookie cheese orange banana coffee pepper ginger silver golden diamond"
 ).split()
-_RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
-_LONGEST_WORD = max(map(len, WORDS))
+_RANKS = {word: rank for rank, word in enumerate(dict.fromkeys([*WORDS, *COMMON]), 1)}
+_LONGEST_WORD = max(map(len, _RANKS))
 _PLAIN = str.maketrans("@4310$5!7", "aaeiossit")
 _WALKS = [row for line in ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb") for row in (line, line[::-1])]
 _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
@@ -61,7 +65,7 @@ class Span(NamedTuple):
 
 
 def _random_cost(symbol: str) -> float:
-    return log10(10 if symbol.isdigit() else 26 if symbol.isalpha() else 33)
+    return 0.0 if symbol == " " else log10(10 if symbol.isdigit() else 26 if symbol.isalpha() else 33)
 
 
 def guess_cost(value: str) -> float:
@@ -93,6 +97,21 @@ def guess_cost(value: str) -> float:
     return best[size]
 
 
+def _named_value(text: str, match: re.Match) -> tuple[int, int]:
+    """Start and end of the value of a _CONTEXT match. They are equal if there is none."""
+    start, end = match.span(match.lastgroup)
+    line = text.rfind("\n", 0, start) + 1
+    if match.lastgroup != "bare":
+        # In f("Password: ", x, "y") the quote after the name ends a string.
+        ends = text[start : start + 1] in tuple(",;)+ ") and text.count(text[start - 1], line, start - 1) % 2
+        return start, start if ends else end
+    if (quote := text.find('"', start, end)) >= 0 and text.count('"', line, start) % 2:
+        end = quote  # The name and its value stand in a string, which ends here.
+    while end > start and (text[end - 1] in ".,;:" or (text[end - 1] in ")]}" and text.count(text[end - 1], start, end) > text.count("([{"[")]}".index(text[end - 1])], start, end))):
+        end -= 1
+    return start, end
+
+
 def find(text: str | None) -> list[Span]:
     """All findings by start, then kind. A null text has none.
 
@@ -110,12 +129,15 @@ def find(text: str | None) -> list[Span]:
     found += [Span(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
     if any(name in lower for name in _CONTEXT_NAMES):
         fixed = list(found)
-        for m in _CONTEXT.finditer(text):
-            value = m[1].rstrip(".,;:)]")
-            start, end = m.start(1), m.start(1) + len(value)
-            mixed = any(map(str.isalpha, value)) and not value.isalpha()
-            if mixed and not any(s.value <= start and end <= s.end for s in fixed) and guess_cost(value) >= GUESSES:
+        at = 0
+        while m := _CONTEXT.search(text, at):
+            start, end = _named_value(text, m)
+            value, at = text[start:end], start
+            if len(value) < 8 or _TEMPLATE.fullmatch(value) or any(s.value <= start and end <= s.end for s in fixed):
+                continue
+            if guess_cost(value) >= GUESSES:
                 found.append(Span(start, 3, end, start))
+                at = end
     return sorted(found)
 
 

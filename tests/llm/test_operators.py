@@ -175,6 +175,20 @@ def test_secrets_are_found_and_masked():
     assert [credentials.find(x) for x in ODD] == [[]] * len(ODD) and credentials.masked(None) is None
 
 
+def test_named_values_are_found_whole():
+    # All values are made up for this test.
+    def values(text):
+        return [text[s.value : s.end] for s in credentials.find(text) if s.kind == 3]
+
+    assert values('password: "Tr0ub4d$r&3x9QzL"') == ["Tr0ub4d$r&3x9QzL"]
+    assert values("pwd=kJhGtRwQzXcVbNmP, pwd=83920174650918") == ["kJhGtRwQzXcVbNmP", "83920174650918"]
+    assert values("{'pwd': 'k7<Jh{Gt} Rw\"9Qz'}") == ["k7<Jh{Gt} Rw\"9Qz"]
+    assert values('<a href="/?auth=kJh7GtRwQz9XcV">open the page</a>') == ["kJh7GtRwQz9XcV"]
+    assert credentials.masked("password=abcdefgh12$tail99XyZ next") == "password=[SECRET] next"
+    for text in ("pwd=${DATABASE_PWD_7x9Q}", "pwd: <your-own-7x9Qz-here>", "auth: authentication", '{"pwd":"short","user":"k7JhGtRw9Qz"}', 'f("Pwd: ", k7JhGtRw9Qz, "x")'):
+        assert values(text) == []
+
+
 def test_segmentations_are_distinct_and_decode_exactly(spark):
     pieces = segmentation.load()
     texts = ["the cat sat", " two  spaces\n\tx", "日本語 ▁ é𝄞", *ODD]
