@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from spendlens.llm.words import mix, prefix_hashes, steps, text_bytes
 
 SAMPLES = 2
-#: A run of more bytes without a space is cut into parts, whose pieces don't cross the cuts.
-LONGEST_WORD = 32
 _STEP_BYTES = 1 << 20
 _HINT_BITS = np.uint64((1 << 20) - 1)
 #: Gumbel noise made from 53 random bits lies within -3.7 and 37.5, and a choice counts from
@@ -41,6 +39,7 @@ class Pieces:
     """Vocabulary by ascending hash of the piece's bytes, and the ids that stand for single bytes.
 
     `hints` tells by a hash's low bits whether a piece may begin so (1) and whether one may be that (2).
+    `longest` is the longest piece's size in bytes, and `joins` tells whether any piece has a space after another character.
     """
 
     hints: np.ndarray
@@ -49,6 +48,8 @@ class Pieces:
     weights: np.ndarray
     byte_ids: np.ndarray
     surfaces: list[bytes]
+    longest: int
+    joins: bool
 
 
 def load(model_file: str | None = None) -> Pieces:
@@ -70,8 +71,7 @@ def load(model_file: str | None = None) -> Pieces:
             surfaces.append(b"")
         else:
             surfaces.append(piece.replace("▁", " ").encode())
-            if len(surfaces[-1]) <= LONGEST_WORD:
-                plain.append(i)
+            plain.append(i)
     scores = np.array([model.get_score(i) for i in plain])
     ranked = np.array_equal(scores, np.round(scores))
     weights = 1 / (10 + np.minimum(-scores, len(surfaces))) if ranked else np.exp(scores)
@@ -79,12 +79,14 @@ def load(model_file: str | None = None) -> Pieces:
     total, inverse = prefix_hashes(np.frombuffer(b"".join(surfaces[i] for i in plain), np.uint8))
     hashes = mix((total[offsets[1:]] - total[offsets[:-1]]) * inverse[offsets[:-1]])
     hints = np.zeros(1 << 20, np.uint8)
-    for length in range(1, LONGEST_WORD + 1):
+    longest = int(np.diff(offsets).max())
+    for length in range(1, longest + 1):
         begin = offsets[:-1][np.diff(offsets) >= length]
         hints[mix((total[begin + length] - total[begin]) * inverse[begin]) & _HINT_BITS] |= 1
     hints[hashes & _HINT_BITS] |= 2
     order = np.argsort(hashes)
-    return Pieces(hints, hashes[order], np.array(plain, np.int32)[order], weights[order], byte_ids, surfaces)
+    joins = any(b" " in surfaces[i].lstrip(b" ") for i in plain)
+    return Pieces(hints, hashes[order], np.array(plain, np.int32)[order], weights[order], byte_ids, surfaces, longest, joins)
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,21 +95,14 @@ def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")), lower=False)
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin: at each space, and within a very long word at each cut; then the data's end."""
-    edge = data == 32
+def _words(data: np.ndarray, offsets: np.ndarray, joins: bool) -> np.ndarray:
+    """Where words begin, which no piece crosses: at the first of each run of spaces, or with `joins` only at each text; then the data's end."""
+    edge = np.zeros(len(data), bool)
+    if not joins:
+        edge = data == 32
+        edge[1:] &= data[:-1] != 32
     edge[offsets[:-1][np.diff(offsets) > 0]] = True
-    begin = np.flatnonzero(edge)
-    size = np.diff(np.append(begin, len(data)))
-    long = np.flatnonzero(size > LONGEST_WORD)
-    if len(long):
-        cuts = (size[long] - 1) // (LONGEST_WORD - 3)
-        cut = np.repeat(begin[long], cuts) + (LONGEST_WORD - 3) * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts) + 1)
-        for _ in range(3):  # a cut never splits a character
-            cut = cut - (data[cut] & 0xC0 == 0x80)
-        edge[cut] = True
-        begin = np.flatnonzero(edge)
-    return np.append(begin, len(data))
+    return np.append(np.flatnonzero(edge), len(data))
 
 
 class Lattice:
@@ -135,7 +130,7 @@ class Lattice:
         width = np.where(value < 0xC0, 1, np.where(value < 0xE0, 2, np.where(value < 0xF0, 3, 4)))
         known = np.zeros(len(node), bool)  # places of characters that have a piece of their own
         sources, targets, ids, weights = [], [], [], []
-        for length in range(1, LONGEST_WORD + 1):
+        for length in range(1, pieces.longest + 1):
             inner = inner[left[inner] >= length]
             here = at[inner]
             hashed = mix((total[here + length] - total[here]) * inverse[here])
@@ -157,25 +152,33 @@ class Lattice:
             targets.append(own + 1)
             ids.append(pieces.byte_ids[value[own]])
             weights.append(np.full(len(own), 1e-4))
-        source, target = np.concatenate(sources), np.concatenate(targets)
-        weight = np.concatenate(weights)
-
-        # Total weight of all ways from each place to its word's end, from the end backwards.
-        ahead = (left == 0).astype(float)
-        order = np.argsort(left[source].astype(np.uint8), kind="stable")
-        edges = np.searchsorted(left[source[order]], np.arange(1, LONGEST_WORD + 2))
-        for low, high in zip(edges, edges[1:], strict=False):
-            own = order[low:high]
-            if len(own):
-                np.add.at(ahead, source[own], weight[own] * ahead[target[own]])
+        source = np.concatenate(sources)
         order = np.argsort(source, kind="stable")
         self.source = source = source[order]
-        self.target, self.piece = target[order], np.concatenate(ids)[order]
-        self.chance = weight[order] * ahead[self.target] / np.maximum(ahead[source], 1e-300)
+        self.target = target = np.concatenate(targets)[order]
+        self.piece = np.concatenate(ids)[order]
+        weight = np.log(np.concatenate(weights))[order]
+
+        # Log of the total weight of all ways from each place to its word's end, from the end backwards.
+        ahead = np.where(left == 0, 0.0, -np.inf)
+        most = int(size.max())
+        level = left[source].astype(np.uint16 if most < 1 << 16 else np.int64)
+        order = np.argsort(level, kind="stable")
+        edges = np.searchsorted(level[order], np.arange(1, most + 2))
+        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            if low == high:
+                continue
+            own = order[low:high]
+            place, value = source[own], weight[own] + ahead[target[own]]
+            begin = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            top = np.maximum.reduceat(value, begin)
+            value = np.exp(value - np.repeat(top, np.diff(np.append(begin, len(own)))))
+            ahead[place[begin]] = top + np.log(np.add.reduceat(value, begin))
+        self.log = weight + ahead[target] - ahead[source]
+        self.chance = np.exp(self.log)
         self.first = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=len(node)))])
         reach = np.cumsum(self.chance)
         self.reach = reach - np.where(self.first[source] > 0, reach[self.first[source] - 1], 0)
-        self.log = np.log(np.maximum(self.chance, 1e-300))
         self.ended = left == 0
 
 
@@ -248,7 +251,7 @@ def sample(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, samples: int = SA
     size = len(offsets) - 1
     if not len(data):
         return [(np.arange(size), np.zeros(size + 1, np.int64), np.zeros(0, np.int32), np.zeros(size), np.zeros(size)), (np.full(size, -np.inf),)]
-    words = _words(data, offsets)
+    words = _words(data, offsets, pieces.joins)
     lattice = Lattice(pieces, data, words)
     first_word = np.searchsorted(words[:-1], offsets)
     text_of_word = np.repeat(np.arange(size), np.diff(first_word))

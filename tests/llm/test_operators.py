@@ -199,6 +199,20 @@ def test_segmentations_are_distinct_and_decode_exactly(spark):
     assert len(ids) == len(set(ids))
 
 
+def test_lattice_holds_all_segmentations_of_long_runs():
+    pieces = segmentation.load()
+    weight = dict(zip(pieces.ids.tolist(), np.log(pieces.weights).tolist(), strict=True))
+    known = {pieces.surfaces[i]: weight[i] for i in weight}
+    spaces = max((x for x in known if not x.strip(b" ")), key=len)
+    for text in ("the" * 30, "0123456789abcdef" * 40, max(known, key=len).decode().strip() + "a", f"a{spaces.decode()}b"):
+        data = f" {text}".encode()
+        total = [-np.inf] * len(data) + [0.0]
+        for i in reversed(range(len(data))):
+            total[i] = np.logaddexp.reduce([known[data[i:j]] + total[j] for j in range(i + 1, len(data) + 1) if data[i:j] in known])
+        (_, _, ids, log, _), _ = segmentation.sample(pieces, pa.array([text]), np.ones(1, np.uint64), 1)
+        assert log[0] == pytest.approx(sum(weight[i] for i in ids.tolist()) - total[0])
+
+
 def test_samples_follow_their_chances():
     count = 20_000
     first, second, _ = segmentation.sample(segmentation.load(), pa.array(["then"] * count), np.arange(count, dtype=np.uint64), 2)
