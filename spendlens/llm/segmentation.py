@@ -23,11 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendlens.llm.words import mix, prefix_hashes, steps, text_bytes
 
 SAMPLES = 2
 _STEP_BYTES = 1 << 20
+_DECODED_ROWS = 256
 _HINT_BITS = np.uint64((1 << 20) - 1)
 #: Gumbel noise made from 53 random bits lies within -3.7 and 37.5, and a choice counts from
 #: a rest of 1e-12. So no choice this far behind a text's first one can hold its next sample.
@@ -359,20 +361,23 @@ def encode(rows: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "te
     return chosen.mapInArrow(run, f"key {kind}, rank int, ids array<int>, log_chance double, log_inclusion double").withColumnRenamed("key", key)
 
 
-def decode(rows: DataFrame, pieces: Pieces, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """The text of each row's pieces, exactly as it was encoded. Null ids give a null text."""
+def decode(rows: DataFrame, pieces: Pieces, ids: str = "ids", text: str = "text") -> DataFrame:
+    """The rows with a column for the text of their pieces, exactly as it was encoded. Null ids give a null text."""
     surfaces = pieces.surfaces
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if own is None else b"".join(surfaces[i] for i in own)[1:].decode("utf-8", "replace") for own in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(texts, pa.string())], ["key", "text"])
+            for at in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(at, _DECODED_ROWS)
+                own = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else None for x in part.column(ids))
+                texts = [None if x is None else b"".join(map(surfaces.__getitem__, x))[1:].decode("utf-8", "replace") for x in own]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
 
-    chosen = rows.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
-    kind = chosen.schema["key"].dataType.simpleString()
-    return chosen.mapInArrow(run, f"key {kind}, text string").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(text, StringType())]))
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return encode(spark.read.parquet(f"{root}/documents.parquet"), load())
+    """Two sampled segmentations of every document. `text_hash` is the xxhash64 of the text that the pieces decode to."""
+    pieces = load()
+    decoded = decode(encode(spark.read.parquet(f"{root}/documents.parquet"), pieces), pieces)
+    return decoded.withColumn("text_hash", F.xxhash64("text")).drop("text")

@@ -199,6 +199,14 @@ def test_segmentations_are_distinct_and_decode_exactly(spark):
     assert len(ids) == len(set(ids))
 
 
+def test_document_segmentations_decode_to_their_text(spark, tmp_path):
+    texts = ["the cat sat", *ODD]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = segmentation.document_segmentations(spark, str(tmp_path)).collect()
+    hashes = {r.doc_id: r.hash for r in documents(spark, texts).selectExpr("doc_id", "xxhash64(coalesce(text, '')) as hash").collect()}
+    assert {r.doc_id for r in found} == set(hashes) and all(r.text_hash == hashes[r.doc_id] for r in found)
+
+
 def test_lattice_holds_all_segmentations_of_long_runs():
     pieces = segmentation.load()
     weight = dict(zip(pieces.ids.tolist(), np.log(pieces.weights).tolist(), strict=True))
