@@ -27,12 +27,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near-duplicates."""
-    found = saved(near_duplicates.classes(docs), "classes")
-    gone = saved(found.where("doc_id != class_id").select("doc_id").distinct(), "duplicates")
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """Keep the document with the least doc_id of each group of near-duplicates.
+
+    Different texts under one doc_id are documents of their own. Rows without a doc_id stay.
+    """
+    key, rows = "doc_id", docs
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = "row_key"
+        rows = saved(docs.orderBy("doc_id", F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()), "documents")
+    found = near_duplicates.classes(rows.where("doc_id is not null"), key)
+    gone = saved(found.where(F.col(key) != F.col("class_id")).select(key), "duplicates")
+    return rows.join(gone, key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from spendlens.llm import credentials, decontamination, language_id, near_duplicates, quality, segmentation, sharding, toxicity, vector_search, warc
 from spendlens.llm.components import components
 
@@ -149,6 +150,14 @@ def test_near_duplicates_agree_with_all_pairs(spark):
     assert near_duplicates.classes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_under_a_repeated_or_missing_id_are_kept(spark):
+    a, b, c = (sentence(i, 40) for i in range(3))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, a), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(1, a), (2, b), (3, c), (None, a), (None, b)])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(20)] + [(50, i) for i in range(51, 60)] + [(70, 70), (None, 71)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
