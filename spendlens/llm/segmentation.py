@@ -28,7 +28,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spendlens.llm.words import mix, prefix_hashes, steps, text_bytes
 
 SAMPLES = 2
-_STEP_BYTES = 1 << 20
+#: A step's lattice takes about 200 bytes of memory for each byte of text.
+_STEP_BYTES = 256 << 10
 _DECODED_ROWS = 256
 _HINT_BITS = np.uint64((1 << 20) - 1)
 #: Gumbel noise made from 53 random bits lies within -3.7 and 37.5, and a choice counts from
@@ -335,13 +336,21 @@ def sample(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, samples: int = SA
     return out
 
 
-def encode(rows: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "text", samples: int = SAMPLES) -> DataFrame:
+def _texts(pieces: Pieces, ids: pa.ListArray) -> Iterator[str | None]:
+    """The text that each list of pieces stands for. Encoding puts a space before a text, which goes."""
+    for own in ids:
+        joined = b"".join(map(pieces.surfaces.__getitem__, own.values.to_numpy(zero_copy_only=False).tolist())) if own.is_valid else None
+        yield None if joined is None else joined[1:].decode("utf-8", "replace")
+
+
+def encode(rows: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "text", samples: int = SAMPLES, decoded: str | None = None) -> DataFrame:
     """Up to `samples` distinct segmentations of each row's whole text, the luckiest first.
 
     `ids` are the pieces, `log_chance` is the segmentation's own, and `log_inclusion` the log
     of the chance that it is among the samples, given the highest noisy value left out. A
     text with fewer segmentations has all of them. An empty or null text has one without
-    pieces. Rows with the same key and text get the same samples.
+    pieces. Rows with the same key and text get the same samples. With `decoded`, a column of
+    that name holds the text that the pieces decode to, made beside them in the same worker.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,31 +362,33 @@ def encode(rows: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "te
                     with np.errstate(over="ignore", divide="ignore"):
                         lead = np.minimum(log - below[own], 50)
                         inclusion = np.where(lead < -30, lead, np.log(-np.expm1(-np.exp(lead))))
-                    columns = [part.column("key").take(pa.array(own)), pa.array(np.full(len(own), rank, np.int32)), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids)), pa.array(log), pa.array(inclusion)]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "rank", "ids", "log_chance", "log_inclusion"])
+                    lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))
+                    columns = [part.column("key").take(pa.array(own)), pa.array(np.full(len(own), rank, np.int32)), lists, pa.array(log), pa.array(inclusion)]
+                    names = ["key", "rank", "ids", "log_chance", "log_inclusion"]
+                    if decoded:
+                        columns.append(pa.array(_texts(pieces, lists), pa.string()))
+                        names.append(decoded)
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     chosen = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(key)).alias("seed"))
     kind = chosen.schema["key"].dataType.simpleString()
-    return chosen.mapInArrow(run, f"key {kind}, rank int, ids array<int>, log_chance double, log_inclusion double").withColumnRenamed("key", key)
+    also = f", `{decoded}` string" if decoded else ""
+    return chosen.mapInArrow(run, f"key {kind}, rank int, ids array<int>, log_chance double, log_inclusion double{also}").withColumnRenamed("key", key)
 
 
 def decode(rows: DataFrame, pieces: Pieces, ids: str = "ids", text: str = "text") -> DataFrame:
     """The rows with a column for the text of their pieces, exactly as it was encoded. Null ids give a null text."""
-    surfaces = pieces.surfaces
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _DECODED_ROWS):
                 part = batch.slice(at, _DECODED_ROWS)
-                own = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else None for x in part.column(ids))
-                texts = [None if x is None else b"".join(map(surfaces.__getitem__, x))[1:].decode("utf-8", "replace") for x in own]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(_texts(pieces, part.column(ids)), pa.string())], [*part.schema.names, text])
 
     return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(text, StringType())]))
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two sampled segmentations of every document. `text_hash` is the xxhash64 of the text that the pieces decode to."""
-    pieces = load()
-    decoded = decode(encode(spark.read.parquet(f"{root}/documents.parquet"), pieces), pieces)
-    return decoded.withColumn("text_hash", F.xxhash64("text")).drop("text")
+    found = encode(spark.read.parquet(f"{root}/documents.parquet"), load(), decoded="decoded")
+    return found.withColumn("text_hash", F.xxhash64("decoded")).drop("decoded")
