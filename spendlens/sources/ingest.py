@@ -53,7 +53,7 @@ def parsed_all_layouts(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     values = F.transform(L.split_fields(F.col("record")), L.field_value)
     recs = L.records(lines).withColumn("_values", values)
-    failed = F.coalesce(*[F.when(F.col("path").startswith(s.prefix + "/"), L.failed_column(F.col("_values"), s, strict)) for s in SPECS])
+    failed = F.coalesce(*[F.when(F.col("path").startswith(s.prefix + "/"), F.coalesce(L.unclosed_column(s), L.failed_column(F.col("_values"), s, strict))) for s in SPECS])
     known = reduce(Column.__or__, [F.col("path").startswith(s.prefix + "/") for s in SPECS])
     return recs.where(known).select("path", "file_row", "line_no", "record", failed.alias("failed_column")).withColumn("accepted", F.col("failed_column").isNull())
 

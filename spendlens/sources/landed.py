@@ -84,10 +84,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def records(lines: DataFrame, block: int = BLOCK_LINES) -> DataFrame:
     """Assemble CSV records from landed lines.
 
-    Returns one row per data record (header excluded): ``path``,
-    ``landed_at``, ``file_row`` (record number from 1), ``line_no`` of its
-    first line and ``record`` (its lines joined by a line break). Empty
-    lines outside quotes, such as trailing empty lines, are not records.
+    Returns one row per data record: ``path``, ``landed_at``, ``file_row`` (record
+    number from 1), ``line_no`` of its first line, ``record`` (its lines joined by a
+    line break) and ``unclosed``. The first record is the header, whatever it holds, and is
+    left out. Empty lines at a file's end are not records; one before a filled line is.
+
+    A quote that is still open at the end of its file would make everything after it one
+    record. Such a record is ``unclosed``; it keeps its first line only, so that no task gathers the rest.
     """
     cleaned = clean_lines(lines).select(
         "*",
@@ -98,39 +101,47 @@ def records(lines: DataFrame, block: int = BLOCK_LINES) -> DataFrame:
     either = _open_before(cleaned, ["path", "_block"], "line_no")
     earlier = Window.partitionBy("path", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     for e in (0, 1):
-        either = either.withColumn(f"_start_{e}", ((F.col(f"_before_{e}") == 0) & (F.col("line") != "")).cast("long"))
+        either = either.withColumn(f"_start_{e}", (F.col(f"_before_{e}") == 0).cast("long"))
     either = either.withColumns({f"_count_{e}": F.coalesce(F.sum(f"_start_{e}").over(earlier), F.lit(0)) for e in (0, 1)})
 
     def end(e: int) -> Column:
         after = F.when(F.col(f"_before_{e}") == 0, F.col("_after_0")).otherwise(F.col("_after_1"))
         return F.max_by(after, "line_no").alias(f"_after_{e}")
 
-    blocks = either.groupBy("path", "_block").agg(end(0), end(1), *[F.sum(f"_start_{e}").alias(f"_starts_{e}") for e in (0, 1)])
+    filled = F.max(F.when(F.col("line") != "", F.col("line_no"))).alias("_filled")
+    blocks = either.groupBy("path", "_block").agg(end(0), end(1), filled, *[F.sum(f"_start_{e}").alias(f"_starts_{e}") for e in (0, 1)])
     across = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.col("_before_0") == 1
     starts = F.when(inside, F.col("_starts_1")).otherwise(F.col("_starts_0"))
+    ends_open = F.when(inside, F.col("_after_1")).otherwise(F.col("_after_0")) == 1
+    file = Window.partitionBy("path")
     entered = _open_before(blocks, ["path"], "_block").select(
-        "path", "_block", inside.alias("_inside"), F.coalesce(F.sum(starts).over(across), F.lit(0)).alias("_offset")
+        "path",
+        "_block",
+        inside.alias("_inside"),
+        F.coalesce(F.sum(starts).over(across), F.lit(0)).alias("_offset"),
+        F.max("_filled").over(file).alias("_last"),
+        F.when(F.max(F.struct("_block", ends_open.alias("open"))).over(file)["open"], F.sum(starts).over(file) - 1).alias("_unclosed"),
     )
 
     def case(name: str) -> Column:
         return F.when(F.col("_inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
 
     numbered = either.join(entered, ["path", "_block"]).select(
-        "path", "landed_at", "line_no", "line", "_after_0", "_after_1",
+        "path", "landed_at", "line_no", "line", "_after_0", "_after_1", "_last", "_unclosed",
         case("_before").alias("_open"), case("_start").alias("_start"), (F.col("_offset") + case("_count")).alias("_earlier"),
     )
-    numbered = numbered.where((F.col("_open") == 1) | (F.col("line") != ""))
-    numbered = numbered.withColumn("_rec", F.col("_earlier") + F.col("_start") - 1).where("_rec >= 1")
+    numbered = numbered.where("line_no <= _last").withColumn("_rec", F.col("_earlier") + F.col("_start") - 1).where("_rec >= 1")
+    unclosed = F.coalesce(F.col("_rec") == F.col("_unclosed"), F.lit(False))
 
     # A record that opens and closes on one line needs no grouping; only the
     # lines of multi-line records are shuffled together.
     closes = F.when(F.col("_open") == 0, F.col("_after_0")).otherwise(F.col("_after_1")) == 0
-    single = numbered.where((F.col("_start") == 1) & closes).select(
-        "path", "landed_at", F.col("_rec").alias("file_row"), "line_no", F.col("line").alias("record")
+    single = numbered.where((F.col("_start") == 1) & (closes | unclosed)).select(
+        "path", "landed_at", F.col("_rec").alias("file_row"), "line_no", F.col("line").alias("record"), unclosed.alias("unclosed")
     )
     multi = (
-        numbered.where(~((F.col("_start") == 1) & closes))
+        numbered.where(~((F.col("_start") == 1) & closes) & ~unclosed)
         .groupBy("path", "_rec")
         .agg(
             F.first("landed_at").alias("landed_at"),
@@ -143,6 +154,7 @@ def records(lines: DataFrame, block: int = BLOCK_LINES) -> DataFrame:
             F.col("_rec").alias("file_row"),
             "line_no",
             F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
+            F.lit(False).alias("unclosed"),
         )
     )
     return single.unionByName(multi)
@@ -153,6 +165,13 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
 
 
+def unclosed_column(spec: TableSpec) -> Column:
+    """Name of the field that an unclosed record's open quote stands in, null for other records."""
+    before = F.regexp_extract("record", rf'\A({_WHOLE_FIELDS})"', 1)
+    names = F.array(*[F.lit(name) for name, _ in spec.fields])
+    return F.when(F.col("unclosed"), F.coalesce(F.get(names, F.size(split_fields(before)) - 1), F.lit(spec.fields[-1][0])))
+
+
 def field_value(token: Column) -> Column:
     """A token's value: unquoted and unescaped, null for the null tokens."""
     inner = F.substring(token, 2, F.greatest(F.length(token) - 2, F.lit(0)))
@@ -180,7 +199,7 @@ def parse_records(recs: DataFrame, spec: TableSpec, strict: bool = False) -> Dat
 
     Adds the typed columns of ``spec``, ``field_count``, ``failed_column``
     (first field whose text fails its type; ``field count`` for a strict
-    count mismatch) and ``accepted``.
+    count mismatch; the open field of an unclosed record) and ``accepted``.
 
     The work is layered so every expensive expression runs once per record:
     the split and unquoting produce one array, each field's text is then a
@@ -211,6 +230,7 @@ def parse_records(recs: DataFrame, spec: TableSpec, strict: bool = False) -> Dat
     )
     if strict:
         first_fail = F.when(F.col("field_count") != n, F.lit("field count")).otherwise(first_fail)
+    first_fail = F.coalesce(unclosed_column(spec), first_fail)
     out = typed.select(
         *recs.columns,
         *[F.col(name) for name, _ in spec.fields],

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from spendlens.schemas import CAMPAIGN, FACT, LANDED_SCHEMA
 from spendlens.sources import landed as L
+from spendlens.sources.ingest import ingest_rejects
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -83,3 +84,24 @@ def test_a_quote_inside_an_unquoted_field_is_text(spark):
         assert names[1] == '15" screen' and names[2] == "n" and names[4] == '5"' and names[5] == 'a "b"'
         assert names[6] == "open\n\nend" and names[7] == "n"
         assert sorted(r.file_row for r in recs.collect()) == list(range(1, len(names) + 1))
+
+
+def test_only_empty_lines_at_the_end_are_left_out(spark):
+    lines = ["", "1,n,c", "", "2,n,c", "", "\r", ""]
+    for block in (2, 100):
+        recs = L.records(_lines(spark, "dim_campaign/e.csv", lines), block=block)
+        found = {r.file_row: (r.campaign_id, r.accepted) for r in L.parse_records(recs, CAMPAIGN).collect()}
+        assert found == {1: (1, True), 2: (None, True), 3: (2, True)}
+        assert [r.file_row for r in L.parse_records(recs, CAMPAIGN, strict=True).where("not accepted").collect()] == [2]
+    assert L.records(_lines(spark, "dim_campaign/e.csv", ["", ""])).count() == 0
+
+
+def test_a_quote_left_open_rejects_its_record_alone(spark):
+    # A made-up file that is cut within a quoted field.
+    lines = ["a,b,c", '1,"x', 'y",c', '2,"open, and', "3,n,c", "", "4,n,c", ""]
+    for block in (2, 3, 100):
+        recs = L.records(_lines(spark, "dim_campaign/u.csv", lines), block=block)
+        found = {r.file_row: (r.record, r.failed_column) for r in L.parse_records(recs, CAMPAIGN).collect()}
+        assert found == {1: ('1,"x\ny",c', None), 2: ('2,"open, and', "campaign_name")}
+        rejects = ingest_rejects(_lines(spark, "dim_campaign/u.csv", lines)).collect()
+        assert [(r.file_row, r.line_no, r.failed_column) for r in rejects] == [(2, 4, "campaign_name")]
