@@ -89,6 +89,14 @@ def bulk_load_files(spark: SparkSession, root: str, now: dt.datetime | None = No
     return wh.raw(FACT)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Fill an empty warehouse from a folder of CSV files; return what the load recorded of each file."""
+    wh, now = _warehouse(spark, "csv-folder"), _clock(now)
+    for spec in SPECS:
+        wh.load_csv_files(folder, spec, now)
+    return wh.file_results()
+
+
 def _refresh(spark, root, spec, now) -> DataFrame:
     wh = _warehouse(spark, f"refresh-{spec.level}")
     seed(wh, _raw(spark, root))

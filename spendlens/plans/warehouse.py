@@ -4,6 +4,7 @@ Layout under the warehouse root (a folder shared by the cluster)::
 
     raw/<raw table>/_batch=<id>/      appended loads, one partition per load batch
     log/planned/_batch=<id>/          paths that a batch load set out to load
+    log/results/_batch=<id>/          what the load made of each file
     log/load_log/_batch=<id>/         consumed paths, written last of their batch
     rejects/<prefix>/_batch=<id>/     rejected landed records
     held/<raw table>/_run=<id>/       raw rows held back by a merge
@@ -44,8 +45,11 @@ from pyspark.sql import types as T
 from spendlens.operators import reports as R
 from spendlens.operators.mart import campaign_daily_mart
 from spendlens.operators.staging import ORDER, has_required, held_back
-from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, LOAD_LOG_SCHEMA, MART_SCHEMA, SPECS, TableSpec
+from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, FILE_RESULT_SCHEMA, LOAD_LOG_SCHEMA, MART_SCHEMA, SPECS, TableSpec
+from spendlens.session import saved
+from spendlens.sources import csv_files
 from spendlens.sources import ingest as I
+from spendlens.sources import landed as L
 
 STATE_SCHEMA = T.StructType(
     [
@@ -225,12 +229,32 @@ class Warehouse:
         return batch
 
     def _load(self, lines: DataFrame, spec: TableSpec, now, strict: bool, batch: str) -> None:
-        result = I.load_layout(lines, self.load_log(exclude_batch=batch), spec, now, strict=strict)
+        todo = I.unloaded(L.under_prefix(lines, spec.prefix), self.load_log(exclude_batch=batch))
+        # The files are parsed once; rows, rejects and results are all taken from what came of it.
+        parsed = saved(L.parse_records(L.records(todo), spec, strict=strict), "parsed")
+        self.append_batch(self.raw_path(spec), L.accepted_rows(parsed, spec, now), batch)
+        self.append_batch(self.path("rejects", spec.prefix), L.rejected_rows(parsed), batch)
+        self.append_batch(self.path("log", "results"), I.file_results(todo, parsed, spec, now), batch)
         # The log comes last: a failure before it leaves the paths unlogged, and the
         # rerun rewrites the same batch.
-        self.append_batch(self.raw_path(spec), result.rows, batch)
-        self.append_batch(self.path("rejects", spec.prefix), result.rejects, batch)
-        self.append_batch(self.path("log", "load_log"), result.consumed, batch)
+        results = self._read(self.path("log", "results"), T.StructType([*FILE_RESULT_SCHEMA.fields, T.StructField("_batch", T.StringType())]))
+        self.append_batch(self.path("log", "load_log"), results.where(F.col("_batch") == batch).select("path", F.lit(spec.pipe).alias("pipe"), "loaded_at"), batch)
+
+    def load_csv_files(self, folder: str, spec: TableSpec, now, strict: bool = False) -> str:
+        """Load the CSV files below ``folder`` that the log lacks; only these are opened."""
+        landed = csv_files.files(self.spark, folder).where(F.col("path").startswith(spec.prefix + "/"))
+        todo = [row.location for row in I.unloaded(landed, self.load_log()).select("location").collect()]  # names only
+        return self.load_files(csv_files.read_lines(self.spark, folder, todo), spec, now, strict) if todo else ""
+
+    def file_results(self, now=None, hours: int = 24) -> DataFrame:
+        """What finished loads made of each file, as they recorded it; with ``now``, only those of the hours before it."""
+        fields = [*FILE_RESULT_SCHEMA.fields, T.StructField("_batch", T.StringType())]
+        done = self._read(self.path("log", "load_log"), T.StructType(fields[-1:])).distinct()
+        found = self._read(self.path("log", "results"), T.StructType(fields)).join(done, "_batch", "left_semi").drop("_batch")
+        if now is None:
+            return found
+        moment = F.lit(now).cast("timestamp")
+        return found.where(F.col("loaded_at").between(moment - F.expr(f"INTERVAL {int(hours)} HOURS"), moment))
 
     def merge_fact_batch(self, rows: DataFrame, now, batch: str) -> DataFrame:
         """Merge a batch of raw fact rows into staging; return the touched months."""

@@ -166,6 +166,20 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
+FILE_RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+        T.StructField("first_error_row", T.LongType()),
+        T.StructField("first_error_column", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),

@@ -1,14 +1,12 @@
 """Loading landed files into the raw tables, and the landing-area reports.
 
 These functions are pure: they take the landed lines and the load log as
-DataFrames and return what a load would append (accepted rows, rejected
-records, consumed paths) or report on. The jobs that append and log live in
-``spendlens.plans.warehouse`` and ``spendlens.streaming.ingest``.
+DataFrames and return what a load would record or report on. The jobs that append and log live in
+``spendlens.plans.warehouse`` and ``spendlens.streaming.jobs``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,31 +16,35 @@ from spendlens.schemas import SPECS, TableSpec
 from spendlens.sources import landed as L
 
 
-@dataclass
-class LoadResult:
-    """What one load of one table layout produces."""
-
-    rows: DataFrame  # rows to append to the raw table
-    rejects: DataFrame  # rejected records with the failing column
-    consumed: DataFrame  # load-log rows for the paths consumed
-
-
 def unloaded(lines: DataFrame, load_log: DataFrame) -> DataFrame:
     """Lines of paths not in the load log (paths compared exactly)."""
     done = load_log.select("path").distinct()
     return lines.join(done, "path", "left_anti")
 
 
-def load_layout(
-    lines: DataFrame, load_log: DataFrame, spec: TableSpec, now, strict: bool = False
-) -> LoadResult:
-    """Load every landed file of ``spec``'s prefix that the log lacks."""
-    todo = unloaded(L.under_prefix(lines, spec.prefix), load_log)
-    parsed = L.parse_records(L.records(todo), spec, strict=strict)
-    consumed = todo.select("path").distinct().select(
-        "path", F.lit(spec.pipe).alias("pipe"), F.lit(now).cast("timestamp").alias("loaded_at")
+def load_status(loaded: Column, rejected: Column) -> Column:
+    return F.when(loaded == 0, F.lit("Load failed")).when(rejected == 0, F.lit("Loaded")).otherwise(F.lit("Partially loaded"))
+
+
+def file_results(paths: DataFrame, parsed: DataFrame, spec: TableSpec, now) -> DataFrame:
+    """What a load made of each file: its records, how many were loaded and rejected, and the first reject.
+
+    ``parsed`` are the typed records of the files at ``paths``; a file without any has a row too.
+    """
+    rejected = F.when(~F.col("accepted"), F.struct("file_row", "failed_column"))
+    counts = parsed.groupBy("path").agg(F.count("*").alias("records"), F.count_if("accepted").alias("rows_loaded"), F.min(rejected).alias("_first"))
+    found = paths.select("path").distinct().join(counts, "path", "left").na.fill(0, ["records", "rows_loaded"])
+    return found.withColumn("rows_rejected", F.col("records") - F.col("rows_loaded")).select(
+        "path",
+        F.lit(spec.name).alias("table_name"),
+        "records",
+        "rows_loaded",
+        "rows_rejected",
+        F.col("_first.file_row").cast("bigint").alias("first_error_row"),
+        F.col("_first.failed_column").alias("first_error_column"),
+        load_status(F.col("rows_loaded"), F.col("rows_rejected")).alias("status"),
+        F.lit(now).cast("timestamp").alias("loaded_at"),
     )
-    return LoadResult(L.accepted_rows(parsed, spec, now), L.rejected_rows(parsed), consumed)
 
 
 def parsed_all_layouts(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -107,9 +109,4 @@ def load_history(lines: DataFrame, load_log: DataFrame, now, hours: int = 24) ->
         )
         .withColumn("rows_rejected", F.col("records") - F.col("rows_loaded"))
     )
-    status = (
-        F.when(F.col("rows_loaded") == 0, F.lit("Load failed"))
-        .when(F.col("rows_rejected") == 0, F.lit("Loaded"))
-        .otherwise(F.lit("Partially loaded"))
-    )
-    return rows.withColumn("status", status)
+    return rows.withColumn("status", load_status(F.col("rows_loaded"), F.col("rows_rejected")))
