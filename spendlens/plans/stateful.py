@@ -99,7 +99,7 @@ def load_csv_folder(spark: SparkSession, folder: str, now: dt.datetime | None =
 
 def _refresh(spark, root, spec, now) -> DataFrame:
     wh = _warehouse(spark, f"refresh-{spec.level}")
-    seed(wh, _raw(spark, root))
+    seed(wh, {spec.name: read_table(spark, root, spec.name)})
     wh.refresh_staging(spec, _clock(now))
     return wh.staging(spec)
 
@@ -121,13 +121,9 @@ def refresh_staging_fact(spark: SparkSession, root: str, now: dt.datetime | None
 
 
 def daily_refresh(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    """A nightly refresh that fails before the fact merge, then is rerun."""
+    """The mart after a nightly refresh: all merges in hierarchy order, then the rebuild."""
     wh = _warehouse(spark, "daily")
     seed(wh, _raw(spark, root))
-    try:
-        wh.daily_refresh(_clock(now), fail_before="fact")
-    except RuntimeError:
-        pass
     return wh.daily_refresh(_clock(now))
 
 
@@ -147,7 +143,7 @@ def raw_key_update(spark: SparkSession, root: str, match_name: str | None = None
     Without arguments these are the first name and the next free id.
     """
     wh = _warehouse(spark, "rekey")
-    seed(wh, _raw(spark, root))
+    seed(wh, {CAMPAIGN.name: read_table(spark, root, CAMPAIGN.name)})
     first = wh.raw(CAMPAIGN).agg(F.min("campaign_name").alias("name"), F.max("campaign_id").alias("top")).first()
     return C.apply_rekey(wh, first["name"] if match_name is None else match_name, (first["top"] or 0) + 1 if new_id is None else new_id)
 

@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -81,6 +82,11 @@ def month_of(col: str = "date"):
     return F.date_format(F.col(col), "yyyy-MM")
 
 
+def touched_months(rows: DataFrame) -> list[str]:
+    """The months that the mergeable ones of these raw fact rows fall in. Only the key columns are read."""
+    return [row.ym for row in rows.where(has_required(FACT)).select(month_of().alias("ym")).distinct().collect()]
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -133,12 +139,14 @@ class Warehouse:
             schema = schema.add(c, t)
         return schema.add(month) if spec is FACT else schema
 
-    def staging_stored(self, spec: TableSpec) -> DataFrame:
-        return self._read(self.staging_path(spec), self._stored_schema(STAGING_NAMES[spec.name])).drop("ym")
+    def staging_stored(self, spec: TableSpec, months: Sequence[str] | None = None) -> DataFrame:
+        """Staging rows with their order keys. With ``months``, no other month's facts are read."""
+        rows = self._read(self.staging_path(spec), self._stored_schema(STAGING_NAMES[spec.name]))
+        return (rows if months is None else rows.where(F.col("ym").isin(*months))).drop("ym")
 
-    def staging(self, spec: TableSpec) -> DataFrame:
+    def staging(self, spec: TableSpec, months: Sequence[str] | None = None) -> DataFrame:
         """The current staging table, as its consumers see it."""
-        return self.staging_stored(spec).select(*spec.staging_schema().fieldNames())
+        return self.staging_stored(spec, months).select(*spec.staging_schema().fieldNames())
 
     def mart(self) -> DataFrame:
         df = self._read(self.path("mart"), self._stored_schema("mart"))
@@ -160,10 +168,11 @@ class Warehouse:
         )
         return rows[0] if rows else None
 
-    def consumed(self, table: str) -> set[str]:
-        """Load batches and change runs that published merges of the table have consumed."""
-        rows = self.state().where((F.col("table") == table) & (F.col("status") == "published")).select(F.explode("consumed").alias("c"))
-        return {r["c"] for r in rows.distinct().collect()}
+    def unconsumed(self, table: str, names: DataFrame) -> list[str]:
+        """Those of the load batches or change runs that no published merge of the table has consumed."""
+        names = names.toDF("name").distinct()
+        done = self.state().where((F.col("table") == table) & (F.col("status") == "published")).select(F.explode("consumed").alias("name"))
+        return sorted(row.name for row in names.join(done, "name", "left_anti").collect())
 
     # --- writing -------------------------------------------------------------
 
@@ -256,7 +265,7 @@ class Warehouse:
         moment = F.lit(now).cast("timestamp")
         return found.where(F.col("loaded_at").between(moment - F.expr(f"INTERVAL {int(hours)} HOURS"), moment))
 
-    def merge_fact_batch(self, rows: DataFrame, now, batch: str) -> DataFrame:
+    def merge_fact_batch(self, rows: DataFrame, now, batch: str) -> list[str]:
         """Merge a batch of raw fact rows into staging; return the touched months."""
         self._finish_staged("fact", self.staging_path(FACT), "ym")
         staged = self.path("work", f"stream-{batch}-{uuid.uuid4().hex[:12]}", "fact")
@@ -265,7 +274,7 @@ class Warehouse:
         self._record("fact", batch, "staged", staged, [])
         self._publish("fact", staged, self.staging_path(FACT), "ym")
         self._record("fact", batch, "published", staged, [])
-        return self._read(staged, self._stored_schema("fact")).select("ym").distinct()
+        return touched_months(rows)
 
     # --- staging merges ------------------------------------------------------
 
@@ -284,10 +293,7 @@ class Warehouse:
             *[F.col(f"_r.{c}").alias(h) for c, h in zip(ORDER, HIDDEN_ORDER)],
             F.lit(now).cast("timestamp").alias("updated_at"),
         )
-        stored = self.staging_stored(spec)
-        if spec is FACT:
-            touched = latest_in.select(month_of().alias("ym")).distinct()
-            stored = stored.withColumn("ym", month_of()).join(F.broadcast(touched), "ym", "left_semi").drop("ym")
+        stored = self.staging_stored(spec, touched_months(incoming) if spec is FACT else None)
         both = stored.select(*latest_in.columns).unionByName(latest_in)
         # Of equal rows the one merged first stays, so a replay leaves ``updated_at`` as it was.
         order = F.struct(*[F.col(h) for h in HIDDEN_ORDER], (-F.unix_micros("updated_at")).alias("_age"))
@@ -326,11 +332,10 @@ class Warehouse:
         table = STAGING_NAMES[spec.name]
         partition = "ym" if spec is FACT else None
         self._finish_staged(table, self.staging_path(spec), partition)
-        done = self.consumed(table)
         raw = self.raw_batches(spec)
-        batches = {r["_batch"] for r in raw.select("_batch").distinct().collect()} - done
+        batches = self.unconsumed(table, raw.select("_batch"))
         changes = self.changes() if spec is CAMPAIGN else None
-        runs = {r["_run"] for r in changes.select("_run").distinct().collect()} - done if changes is not None else set()
+        runs = [] if changes is None else self.unconsumed(table, changes.select("_run"))
         if not batches and not runs:
             return False
         pending = raw.where(F.col("_batch").isin(*batches)).drop("_batch")
@@ -344,7 +349,7 @@ class Warehouse:
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(staged)
-        consumed = sorted(batches | runs)
+        consumed = batches + runs
         self._record(table, run_id, "staged", staged, consumed)
         self._publish(table, staged, self.staging_path(spec), partition)
         self._record(table, run_id, "published", staged, consumed)
@@ -419,8 +424,9 @@ class Warehouse:
 
 
 def seed(warehouse: Warehouse, raw_tables: dict[str, DataFrame], load_log: DataFrame | None = None) -> None:
-    """Start a warehouse from existing raw tables and an existing load log."""
+    """Start a warehouse from existing raw tables, by name, and an existing load log. Raw tables that aren't given are empty."""
     for spec in SPECS:
-        warehouse.append_batch(warehouse.raw_path(spec), raw_tables[spec.name].select(*spec.raw_schema().fieldNames()), "seed")
+        if spec.name in raw_tables:
+            warehouse.append_batch(warehouse.raw_path(spec), raw_tables[spec.name].select(*spec.raw_schema().fieldNames()), "seed")
     if load_log is not None:
         warehouse.append_batch(warehouse.path("log", "load_log"), load_log.select("path", "pipe", "loaded_at"), "seed")

@@ -148,3 +148,18 @@ def test_streamed_facts_equal_a_batch_merge(spark, root):
 def test_jobs_give_no_row_twice(spark, root, job):
     out = getattr(stateful, job)(spark, root)
     assert out.count() == out.distinct().count()
+
+
+def test_a_fact_merge_reads_the_touched_months_only(warehouse, capsys):
+    hierarchy(warehouse)
+    february = (dt.date(2026, 2, 3), *fact(3, 9)[1:])
+    load(warehouse, FACT, "f1", fact(3, 4), february)
+    warehouse.refresh_staging(FACT, T0)
+    late = warehouse.spark.createDataFrame([(*fact(3, 5), "g.csv", 1, T1)], FACT.raw_schema())
+    merged = warehouse.merge_rows(FACT, late, T1, "run")
+    merged.explain()
+    assert "PartitionFilters: [isnotnull(ym" in (plan := capsys.readouterr().out) and "= 2026-01)" in plan
+    assert rows(merged, "clicks", "ym") == [(5, "2026-01")]
+    load(warehouse, FACT, "f2", fact(3, 5), at=T1)
+    warehouse.refresh_staging(FACT, T1)
+    assert rows(warehouse.staging(FACT), "clicks", "updated_at") == [(5, T1), (9, T0)]
