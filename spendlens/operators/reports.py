@@ -9,6 +9,7 @@ is null. All measures of a visual are computed in one aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from spendlens.functions.measures import (
     money_sum,
     safe_divide,
 )
+from spendlens.operators.ranking import dense_ranks
 from spendlens.operators.slicers import Slicers, calendar_month_name, in_calendar
 from spendlens.operators.time_intel import rolling_average
 from spendlens.schemas import CURRENCY, MONEY_TOTAL
@@ -174,15 +176,28 @@ def spend_ctr_trend(mart: DataFrame) -> DataFrame:
     )
 
 
-def campaign_spend_rank(mart: DataFrame) -> DataFrame:
-    """Dense rank of campaign names by spend, a null spend ranking as 0.
+def _spend_ranked(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows with ``spend_rank``: the dense rank of ``spend`` among rows alike in ``by``, a null spend ranking as 0.
 
-    Ranked after aggregating to one row per name, so the window is as large
-    as the number of names, not of mart rows.
+    The rows are saved first, since ranking reads them more than once.
     """
-    per_name = mart.groupBy("campaign_name").agg(money_sum().alias("spend"))
-    w = Window.orderBy(F.coalesce(F.col("spend"), F.lit(0)).desc())
-    return per_name.withColumn("spend_rank", F.dense_rank().over(w).cast("bigint"))
+    amounts = saved(rows.withColumn("_amount", F.coalesce("spend", F.lit(0))), "spend")
+    return dense_ranks(amounts, "_amount", by, "spend_rank").drop("_amount")
+
+
+def campaign_spend_rank(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Dense rank of campaign names by spend, also within each group of ``by`` columns."""
+    return _spend_ranked(mart.groupBy(*by, "campaign_name").agg(money_sum().alias("spend")), by)
+
+
+def channel_month_ranking(mart: DataFrame, as_of) -> DataFrame:
+    """Campaign names ranked by spend within each channel and month, beside their rank of the month before."""
+    months = mart.where(in_calendar(F.col("date"), as_of)).withColumn("year_month", F.date_format("date", "yyyy-MM"))
+    ranked = campaign_spend_rank(months, ["channel", "year_month"])
+    earlier = Window.partitionBy("channel", "campaign_name").orderBy("year_month")
+    month_before = F.date_format(F.add_months(F.to_date("year_month", "yyyy-MM"), -1), "yyyy-MM")
+    previous = F.when(F.lag("year_month").over(earlier) == month_before, F.lag("spend_rank").over(earlier))
+    return ranked.select("channel", "year_month", "campaign_name", "spend", "spend_rank", (F.col("spend_rank") <= 5).alias("is_top_five"), previous.alias("previous_rank"))
 
 
 def top_campaigns(mart: DataFrame, n: int = 5) -> DataFrame:
@@ -263,8 +278,8 @@ def weekday_performance(mart: DataFrame, as_of) -> DataFrame:
 def campaign_scorecard(mart: DataFrame, as_of) -> DataFrame:
     """One row per campaign name: totals, ratios, rank, this month and YTD.
 
-    All conditional sums come from one aggregation over the mart; the rank
-    is a window over the per-name result.
+    All conditional sums come from one aggregation over the mart; names are ranked
+    on the per-name result.
     """
     day = as_date(as_of)
     month_start = day.replace(day=1)
@@ -282,13 +297,12 @@ def campaign_scorecard(mart: DataFrame, as_of) -> DataFrame:
         spend_where((d >= F.lit(prev_start)) & (d < F.lit(month_start))).alias("prev_month_spend"),
         spend_where(d >= F.lit(year_start)).alias("spend_ytd"),
     )
-    w = Window.orderBy(F.coalesce(F.col("spend"), F.lit(0)).desc())
-    return per_name.select(
+    return _spend_ranked(per_name).select(
         "campaign_name",
         "spend",
         ctr().alias("ctr"),
         cpa().alias("cpa"),
-        F.dense_rank().over(w).cast("bigint").alias("spend_rank"),
+        "spend_rank",
         "month_spend",
         "prev_month_spend",
         change_ratio(F.col("month_spend"), F.col("prev_month_spend")).alias("spend_mom"),

@@ -147,6 +147,21 @@ def day_over_month(spark: SparkSession, mart: DataFrame, as_of, measure: str = "
     )
 
 
+def rolling_average_by(mart: DataFrame, as_of, by: list[str], measures, days: int = 7) -> DataFrame:
+    """Mean of each group's non-null daily totals over the last ``days`` calendar days.
+
+    Each day's total is handed on to the days whose frame it lies in, and these are averaged. So
+    days without data need no calendar for every group, and a group with much data is spread over tasks by day.
+    There is a row for every day on which some measure has an average.
+    """
+    daily = calendar_rows(mart, as_of).groupBy(*by, "date").agg(*[_sum(m).alias(m) for m in measures])
+    until = F.least(F.date_add("date", days - 1), F.lit(as_date(as_of)))
+    framed = daily.withColumn("date", F.explode(F.sequence("date", until)))
+    names = [f"{m}_avg_{days}d" for m in measures]
+    found = framed.groupBy(*by, "date").agg(*[F.avg(F.col(m).cast("double")).alias(name) for m, name in zip(measures, names)])
+    return found.where(F.coalesce(*names).isNotNull())
+
+
 def rolling_average(spark: SparkSession, mart: DataFrame, as_of, measures, days: int = 7) -> DataFrame:
     """Mean of the non-null daily totals over the last ``days`` calendar days.
 

@@ -324,6 +324,24 @@ def campaign_spend_rank(spark: SparkSession, root: str, slicers: Slicers | None
     return R.campaign_spend_rank(_sliced(spark, root, slicers))
 
 
+CHANNEL_MONTH_RANKING_SQL = MART_SQL + """
+, spends AS (
+  SELECT channel, strftime(date, '%Y-%m') AS year_month, campaign_name, CAST(SUM(total_spend) AS DECIMAL(22,2)) AS spend
+  FROM cal_mart GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY channel, year_month ORDER BY COALESCE(spend, 0) DESC) AS BIGINT) AS spend_rank FROM spends
+)
+SELECT r.*, r.spend_rank <= 5 AS is_top_five, b.spend_rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b ON b.channel IS NOT DISTINCT FROM r.channel AND b.campaign_name IS NOT DISTINCT FROM r.campaign_name
+  AND b.year_month = strftime(CAST(r.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+
+def channel_month_ranking(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Which campaigns lead each channel in each month, and where they stood the month before."""
+    _, mart, day = _inputs(spark, root, as_of)
+    return R.channel_month_ranking(mart, day)
+
+
 TOP_FIVE_CAMPAIGNS_SQL = MART_SQL + """
 SELECT * FROM (
   SELECT campaign_name, spend, CAST(dense_rank() OVER (ORDER BY COALESCE(spend, 0) DESC) AS BIGINT) AS spend_rank
@@ -571,6 +589,28 @@ def rolling_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return out
 
 
+TREND_GROUPS = ("campaign_name", "channel", "device", "country")
+
+ROLLING_TREND_BY_GROUP_SQL = MART_SQL + f"""
+, daily AS (
+  SELECT group_by, group_value, date, SUM(clicks) AS c, SUM(conversions) AS v
+  FROM ({" UNION ALL ".join(f"SELECT '{g}' AS group_by, {g} AS group_value, date, clicks, conversions FROM cal_mart" for g in TREND_GROUPS)}) t GROUP BY ALL
+), days AS (
+  SELECT CAST(d AS DATE) AS date FROM params p, unnest(generate_series(DATE '2020-01-01', p.as_of, INTERVAL 1 DAY)) AS t(d)
+)
+SELECT x.group_by, x.group_value, d.date, AVG(CAST(c AS DOUBLE)) AS clicks_avg_7d, AVG(CAST(v AS DOUBLE)) AS conversions_avg_7d
+FROM days d JOIN daily x ON x.date BETWEEN d.date - 6 AND d.date
+GROUP BY ALL HAVING COUNT(c) + COUNT(v) > 0"""
+
+
+def rolling_trend_by_group(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Seven-day averages of every campaign, channel, device and country."""
+    _, mart, day = _inputs(spark, root, as_of)
+    groups = F.explode(F.array(*[F.struct(F.lit(g).alias("group_by"), F.col(g).alias("group_value")) for g in TREND_GROUPS]))
+    split = mart.select("date", "clicks", "conversions", groups.alias("g")).select("g.*", "date", "clicks", "conversions")
+    return TI.rolling_average_by(split, day, ["group_by", "group_value"], ["clicks", "conversions"])
+
+
 SPEND_MOM_CARD_SQL = MART_SQL + f"""
 SELECT cur AS current_spend, prev AS previous_spend, {_change('cur', 'prev')} AS spend_mom
 FROM (SELECT CAST(SUM(total_spend) AS DECIMAL(22,2)) AS cur,

@@ -285,26 +285,23 @@ class Warehouse:
         incoming. For facts only the months the incoming rows touch are
         returned; other months are left as they are.
         """
-        kept = incoming.where(has_required(spec))
-        packed_cols = [F.col(c) for c in ORDER] + [F.col(c) for c in spec.values]
-        latest_in = kept.groupBy(*spec.keys).agg(F.max(F.struct(*packed_cols)).alias("_r")).select(
+        arrived = incoming.where(has_required(spec)).select(
             *spec.keys,
-            *[F.col(f"_r.{c}").alias(c) for c in spec.values],
-            *[F.col(f"_r.{c}").alias(h) for c, h in zip(ORDER, HIDDEN_ORDER)],
+            *spec.values,
+            *[F.col(c).alias(h) for c, h in zip(ORDER, HIDDEN_ORDER)],
             F.lit(now).cast("timestamp").alias("updated_at"),
         )
         stored = self.staging_stored(spec, touched_months(incoming) if spec is FACT else None)
-        both = stored.select(*latest_in.columns).unionByName(latest_in)
+        both = stored.select(*arrived.columns).unionByName(arrived)
         # Of equal rows the one merged first stays, so a replay leaves ``updated_at`` as it was.
         order = F.struct(*[F.col(h) for h in HIDDEN_ORDER], (-F.unix_micros("updated_at")).alias("_age"))
-        rest = [c for c in latest_in.columns if c not in spec.keys]
+        rest = [c for c in arrived.columns if c not in spec.keys]
         merged = both.groupBy(*spec.keys).agg(F.max(F.struct(order.alias("_o"), *[F.col(c) for c in rest])).alias("_m"))
         out = merged.select(*spec.keys, *[F.col(f"_m.{c}").alias(c) for c in rest])
         cols = list(spec.columns) + ["updated_at"] + list(HIDDEN_ORDER)
         out = out.select(*cols)
-        if spec is FACT:
-            out = out.withColumn("ym", month_of())
-        return out
+        # Rows of a month are brought together, so that it is written as few files; a large month is split again.
+        return out.withColumn("ym", month_of()).hint("rebalance", F.col("ym")) if spec is FACT else out
 
     def _rekeyed(self, merged: DataFrame, changes: DataFrame, now) -> DataFrame:
         """Staging campaigns with every id that a change touched taken anew from the raw table.
@@ -368,7 +365,7 @@ class Warehouse:
         run_id = uuid.uuid4().hex[:12]
         mart = campaign_daily_mart(
             self.staging(FACT), self.staging(AD), self.staging(AD_GROUP), self.staging(CAMPAIGN)
-        ).withColumn("ym", month_of())
+        ).withColumn("ym", month_of()).hint("rebalance", F.col("ym"))
         staged = self.path("work", run_id, "mart")
         mart.write.mode("overwrite").partitionBy("ym").parquet(staged)
         self._record("mart", run_id, "staged", staged, None)
