@@ -2,7 +2,7 @@
 
 Raw tables only receive appends, so the changes not yet consumed by a merge
 are exactly the rows loaded after the consumed point: each is an insert.
-Updating a raw row in place (here: re-keying campaigns by name) emits the
+Updating raw rows in place, by any condition, emits the
 pair of change rows a change feed shows for an update: the old image as a
 delete and the new image as an insert, both flagged as an update.
 """
@@ -10,11 +10,13 @@ delete and the new image as an insert, both flagged as an update.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.schemas import CAMPAIGN
+from spendlens.schemas import CAMPAIGN, TableSpec
+from spendlens.session import saved
 
 
 def pending_changes(raw: DataFrame, consumed_through=None, high=None) -> DataFrame:
@@ -72,61 +74,45 @@ def changed_rows(raw_campaign: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.unionByName(new, allowMissingColumns=True)
 
 
-def rekey_matches(raw_campaign: DataFrame, match_name: str, new_id: int):
-    """Condition of the rows a re-key by name changes."""
-    return (F.col("campaign_name") == F.lit(match_name)) & (
-        F.col("campaign_id").isNull() | (F.col("campaign_id") != F.lit(new_id))
-    )
-
-
-def rekey_change_pairs(raw_campaign: DataFrame, match_name: str, new_id: int) -> DataFrame:
-    """DELETE and INSERT images for every row the re-key changes."""
-    changed = raw_campaign.where(rekey_matches(raw_campaign, match_name, new_id))
-    cols = list(CAMPAIGN.raw_schema().fieldNames())
-    old = changed.select(*cols, F.lit("DELETE").alias("action"), F.lit(True).alias("is_update"))
-    new = changed.withColumn("campaign_id", F.lit(new_id).cast("bigint")).select(
-        *cols, F.lit("INSERT").alias("action"), F.lit(True).alias("is_update")
-    )
-    return old.unionByName(new)
-
+def apply_update(warehouse, spec: TableSpec, condition: Column | str, assignments: dict[str, Column | str]) -> tuple[str, DataFrame]:
+    """Change columns of the raw rows for which a condition is true; return the run's id and every changed value.
 
-def rekeyed_table(raw_campaign: DataFrame, match_name: str, new_id: int) -> DataFrame:
-    """The raw campaign table after the re-key: one ``when`` over all rows."""
-    hit = rekey_matches(raw_campaign, match_name, new_id)
-    return raw_campaign.withColumn(
-        "campaign_id", F.when(hit, F.lit(new_id).cast("bigint")).otherwise(F.col("campaign_id"))
-    )
+    All assignments read the row's old values. A condition that is null doesn't hold. Only load batches with a changed row are
+    rewritten, and the rows' old and new images wait for the next merge. Repeated deliveries of a row are all changed and listed once.
+    """
+    unknown = set(assignments) - set(spec.columns)
+    if unknown:
+        raise ValueError(f"{spec.name} has no such column to change: {sorted(unknown)}")
+    warehouse.finish_rewrite(spec)
+    expr = lambda x: F.expr(x) if isinstance(x, str) else x
+    types = dict(spec.fields)
+    hit = F.coalesce(expr(condition), F.lit(False))
+    after = {f"_new_{c}": F.when(hit, expr(value).cast(types[c])).otherwise(F.col(c)) for c, value in assignments.items()}
+    differs = {c: ~F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in assignments}
+    both = warehouse.raw_batches(spec).withColumns(after)
+    changed = saved(both.where(reduce(Column.__or__, differs.values(), F.lit(False))), "changed")
+    fields = spec.raw_schema().fieldNames()
+    new = [F.col(f"_new_{c}").alias(c) if c in assignments else F.col(c) for c in fields]
+    pair = [changed.select(*own, F.lit(action).alias("action"), F.lit(True).alias("is_update")) for action, own in (("DELETE", fields), ("INSERT", new))]
+    batches = [row[0] for row in changed.select("_batch").distinct().collect()]
+    run = warehouse.rewrite_raw(spec, both.where(F.col("_batch").isin(*batches)).select(*new, "_batch"), pair[0].unionByName(pair[1]))
+    values = F.array(*[F.when(differ, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value"), F.col(f"_new_{c}").cast("string").alias("new_value"))) for c, differ in differs.items()])
+    listed = changed.select(F.lit(spec.name).alias("table_name"), "source_file", "file_row", F.explode(values).alias("v")).where("v is not null")
+    return run, listed.select("table_name", "source_file", "file_row", "v.*").distinct()
 
 
 def apply_rekey(warehouse, match_name: str, new_id: int) -> DataFrame:
-    """Re-key raw campaign rows by name in a warehouse and keep the change pairs.
-
-    The pairs are written to ``changes/raw_campaign`` where they wait for
-    the next merge; the raw table is rewritten with the new ids through the
-    warehouse's stage-then-publish step. Returns the pairs.
-    """
-    run = uuid.uuid4().hex[:12]
-    raw = warehouse.raw_batches(CAMPAIGN)
-    staged = warehouse.path("work", run, "raw_campaign")
-    rekeyed_table(raw, match_name, new_id).write.parquet(staged)
-    rekey_change_pairs(raw, match_name, new_id).write.parquet(warehouse.path("changes", "raw_campaign", f"_run={run}"))
-    # Every batch is replaced from the staged copy, so the table keeps its rows and their batches.
-    rows = warehouse.spark.read.schema(raw.schema).parquet(staged)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(warehouse.raw_path(CAMPAIGN))
+    """Give the raw campaign rows of one name another id; return the DELETE and INSERT image of each changed row."""
+    run, _ = apply_update(warehouse, CAMPAIGN, F.col("campaign_name") == F.lit(match_name), {"campaign_id": F.lit(new_id)})
     return warehouse.changes().where(F.col("_run") == run).drop("_run")
 
 
 def apply_feed(warehouse, feed: DataFrame) -> None:
     """Bring a warehouse's raw campaigns to the state that a change feed leaves them in.
 
-    The net changes wait in ``changes/raw_campaign`` for the next merge. Applying a feed
-    again gives the same table.
+    The net changes wait for the next merge. Applying a feed again gives the same table.
     """
-    run = uuid.uuid4().hex[:12]
-    raw = warehouse.raw_batches(CAMPAIGN)
-    staged = warehouse.path("work", run, "raw_campaign")
-    changed_rows(raw, feed).fillna(run, ["_batch"]).write.parquet(staged)
-    net_changes(feed).write.parquet(warehouse.path("changes", "raw_campaign", f"_run={run}"))
-    # Changed rows moved to a batch of their own, so a batch may have become empty: all are replaced.
-    rows = warehouse.spark.read.schema(raw.schema).parquet(staged)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_batch").parquet(warehouse.raw_path(CAMPAIGN))
+    warehouse.finish_rewrite(CAMPAIGN)
+    # Changed rows get a batch of their own, so a batch may become empty: the whole table is replaced.
+    rows = changed_rows(warehouse.raw_batches(CAMPAIGN), feed).fillna(f"feed-{uuid.uuid4().hex[:12]}", ["_batch"])
+    warehouse.rewrite_raw(CAMPAIGN, rows, net_changes(feed), whole=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import changes as C
 from spendlens.plans.warehouse import Warehouse, seed
-from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, SPECS
+from spendlens.schemas import AD, AD_GROUP, BY_NAME, CAMPAIGN, FACT, SPECS
 from spendlens.session import new_work_dir
 from spendlens.sources.tables import read_table
 from spendlens.streaming import jobs as S
@@ -148,6 +148,23 @@ def raw_key_update(spark: SparkSession, root: str, match_name: str | None = None
     return C.apply_rekey(wh, first["name"] if match_name is None else match_name, (first["top"] or 0) + 1 if new_id is None else new_id)
 
 
+# Counts that were delivered in each other's column.
+SWAPPED = "clicks > impressions", {"impressions": "clicks", "clicks": "impressions"}
+
+RAW_TABLE_CORRECTION_SQL = """
+SELECT DISTINCT 'raw_ad_daily' AS table_name, source_file, file_row, unnest(['impressions', 'clicks']) AS column_name,
+       unnest([CAST(impressions AS VARCHAR), CAST(clicks AS VARCHAR)]) AS old_value,
+       unnest([CAST(clicks AS VARCHAR), CAST(impressions AS VARCHAR)]) AS new_value
+FROM raw_ad_daily WHERE clicks > impressions"""
+
+
+def raw_table_correction(spark: SparkSession, root: str, table_name: str = FACT.name, condition: str = SWAPPED[0], assignments: dict[str, str] = SWAPPED[1]) -> DataFrame:
+    """Correct loaded rows of a raw table and list what changed. By default, swapped clicks and impressions are put right."""
+    wh = _warehouse(spark, "correction")
+    seed(wh, {table_name: read_table(spark, root, table_name)})
+    return C.apply_update(wh, BY_NAME[table_name], condition, assignments)[1]
+
+
 def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Staging facts after all raw fact rows have streamed in."""
     wh = _warehouse(spark, "fact-stream")

@@ -8,7 +8,7 @@ Layout under the warehouse root (a folder shared by the cluster)::
     log/load_log/_batch=<id>/         consumed paths, written last of their batch
     rejects/<prefix>/_batch=<id>/     rejected landed records
     held/<raw table>/_run=<id>/       raw rows held back by a merge
-    changes/raw_campaign/_run=<id>/   images of changed raw rows, until a merge consumes them
+    changes/<raw table>/_run=<id>/    images of changed raw rows, until a merge consumes them
     staging/<table>/[ym=<yyyy-MM>/]   current rows; facts partitioned by month
     mart/ym=<yyyy-MM>/                the daily campaign mart
     reports/<dataset>/                data of each report visual
@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 from spendlens.operators import reports as R
 from spendlens.operators.mart import campaign_daily_mart
 from spendlens.operators.staging import ORDER, has_required, held_back
-from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, FILE_RESULT_SCHEMA, LOAD_LOG_SCHEMA, MART_SCHEMA, SPECS, TableSpec
+from spendlens.schemas import AD, AD_GROUP, BY_NAME, CAMPAIGN, FACT, FILE_RESULT_SCHEMA, LOAD_LOG_SCHEMA, MART_SCHEMA, SPECS, TableSpec
 from spendlens.session import saved
 from spendlens.sources import csv_files
 from spendlens.sources import ingest as I
@@ -60,6 +60,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("staged_path", T.StringType()),
         T.StructField("consumed", T.ArrayType(T.StringType())),
         T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("whole", T.BooleanType()),
     ]
 )
 
@@ -106,11 +107,15 @@ class Warehouse:
     # --- reading -------------------------------------------------------------
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        rows = self._written(path, schema)  # a table never written reads as empty
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
+    def _written(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # a table never written reads as empty
+        except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], schema)
+                return None
             raise
 
     def raw(self, spec: TableSpec) -> DataFrame:
@@ -124,7 +129,7 @@ class Warehouse:
 
     def raw_batches(self, spec: TableSpec) -> DataFrame:
         """The raw rows with the load batch (``_batch``) of each."""
-        return self._read(self.raw_path(spec), T.StructType(spec.raw_schema().fields + [T.StructField("_batch", T.StringType())]))
+        return self._read(self.raw_path(spec), self._stored_schema(spec.name))
 
     def _stored_schema(self, table: str) -> T.StructType:
         """Columns of a table's files, with its partition column."""
@@ -133,6 +138,8 @@ class Warehouse:
             return T.StructType(MART_SCHEMA.fields + [month])
         if table == "campaign_daily_totals":
             return T.StructType(TOTALS_SCHEMA.fields + [month])
+        if table in BY_NAME:
+            return T.StructType([*BY_NAME[table].raw_schema().fields, T.StructField("_batch", T.StringType())])
         spec = next(s for s in SPECS if STAGING_NAMES[s.name] == table)
         schema = spec.staging_schema()
         for c, t in zip(HIDDEN_ORDER, (T.TimestampType(), T.StringType(), T.LongType())):
@@ -176,8 +183,8 @@ class Warehouse:
 
     # --- writing -------------------------------------------------------------
 
-    def _record(self, table: str, run_id: str, status: str, staged: str | None, consumed) -> None:
-        row = [(table, run_id, status, staged, consumed, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    def _record(self, table: str, run_id: str, status: str, staged: str | None, consumed, whole: bool = False) -> None:
+        row = [(table, run_id, status, staged, consumed, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), whole)]
         self.spark.createDataFrame(row, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("state"))
 
     def append_batch(self, path: str, df: DataFrame, batch: str, column: str = "_batch") -> None:
@@ -190,24 +197,44 @@ class Warehouse:
             .parquet(path)
         )
 
-    def _publish(self, table: str, staged: str, target: str, partition: str | None, dynamic: bool = True) -> None:
+    def _publish(self, table: str, staged: str, target: str, partition: str | None, whole: bool = False) -> None:
         """Copy a staged result over its target, reading only the staged copy.
 
-        With ``dynamic`` only the partitions present in the staged result
-        are replaced; otherwise the whole target is.
+        Only the partitions present in the staged result are replaced, or
+        the ``whole`` target.
         """
         df = self._read(staged, self._stored_schema(table))
         writer = df.write.mode("overwrite")
         if partition:
-            writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").partitionBy(partition)
+            writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(partition)
         writer.parquet(target)
 
-    def _finish_staged(self, table: str, target: str, partition: str | None, dynamic: bool = True) -> None:
+    def _finish_staged(self, table: str, target: str, partition: str | None) -> None:
         last = self.last_state(table)
         if last is not None and last["status"] == "staged":
-            self._publish(table, last["staged_path"], target, partition, dynamic)
+            self._publish(table, last["staged_path"], target, partition, bool(last["whole"]))
             self._record(table, last["run_id"], "published", last["staged_path"], last["consumed"])
 
+    def finish_rewrite(self, spec: TableSpec) -> None:
+        """Complete a rewrite of the raw table that a failure cut short."""
+        self._finish_staged(spec.name, self.raw_path(spec), "_batch")
+
+    def rewrite_raw(self, spec: TableSpec, rows: DataFrame, images: DataFrame, whole: bool = False) -> str:
+        """Replace raw rows, given with their ``_batch``, and keep the changed rows' images for the next merge.
+
+        Batches that ``rows`` lacks stay, unless it is the ``whole`` table. Images without a finished rewrite do no
+        harm: a merge takes their keys anew from the raw table, whatever that holds.
+        """
+        self.finish_rewrite(spec)
+        run = uuid.uuid4().hex[:12]
+        staged = self.path("work", run, spec.name)
+        rows.write.parquet(staged)
+        images.write.parquet(self.path("changes", spec.name, f"_run={run}"))
+        self._record(spec.name, run, "staged", staged, None, whole)
+        self._publish(spec.name, staged, self.raw_path(spec), "_batch", whole)
+        self._record(spec.name, run, "published", staged, None)
+        return run
+
     # --- loads ---------------------------------------------------------------
 
     def load_files(self, lines: DataFrame, spec: TableSpec, now, strict: bool = False, batch: str | None = None) -> str:
@@ -278,11 +305,11 @@ class Warehouse:
 
     # --- staging merges ------------------------------------------------------
 
-    def merge_rows(self, spec: TableSpec, incoming: DataFrame, now, run_id: str) -> DataFrame:
+    def merge_rows(self, spec: TableSpec, incoming: DataFrame, now, run_id: str, months: Sequence[str] | None = None) -> DataFrame:
         """Staging rows after merging ``incoming`` raw rows (not yet written).
 
         Per key the row with the greatest order key wins, whether stored or
-        incoming. For facts only the months the incoming rows touch are
+        incoming. For facts only the months the incoming rows touch, or the given ``months``, are
         returned; other months are left as they are.
         """
         arrived = incoming.where(has_required(spec)).select(
@@ -291,7 +318,7 @@ class Warehouse:
             *[F.col(c).alias(h) for c, h in zip(ORDER, HIDDEN_ORDER)],
             F.lit(now).cast("timestamp").alias("updated_at"),
         )
-        stored = self.staging_stored(spec, touched_months(incoming) if spec is FACT else None)
+        stored = self.staging_stored(spec, touched_months(incoming) if spec is FACT and months is None else months)
         both = stored.select(*arrived.columns).unionByName(arrived)
         # Of equal rows the one merged first stays, so a replay leaves ``updated_at`` as it was.
         order = F.struct(*[F.col(h) for h in HIDDEN_ORDER], (-F.unix_micros("updated_at")).alias("_age"))
@@ -300,25 +327,31 @@ class Warehouse:
         out = merged.select(*spec.keys, *[F.col(f"_m.{c}").alias(c) for c in rest])
         cols = list(spec.columns) + ["updated_at"] + list(HIDDEN_ORDER)
         out = out.select(*cols)
-        # Rows of a month are brought together, so that it is written as few files; a large month is split again.
-        return out.withColumn("ym", month_of()).hint("rebalance", F.col("ym")) if spec is FACT else out
+        return self._by_month(out) if spec is FACT else out
 
-    def _rekeyed(self, merged: DataFrame, changes: DataFrame, now) -> DataFrame:
-        """Staging campaigns with every id that a change touched taken anew from the raw table.
+    @staticmethod
+    def _by_month(rows: DataFrame) -> DataFrame:
+        """Rows of a month are brought together, so that it is written as few files; a large month is split again."""
+        return rows.withColumn("ym", month_of()).hint("rebalance", F.col("ym"))
 
-        So a campaign that got another id leaves the old one, unless other raw rows still have it,
+    def _retaken(self, spec: TableSpec, merged: DataFrame, changes: DataFrame, now) -> DataFrame:
+        """Merged staging rows with every key that a change touched taken anew from the raw table.
+
+        So a row that got another key leaves the old one, unless other raw rows still have it,
         and a change that was taken back leaves no trace.
         """
-        touched = changes.select("campaign_id").where("campaign_id is not null").distinct()
-        rows = self.raw(CAMPAIGN).join(touched, "campaign_id", "left_semi")
-        packed = F.max(F.struct(*ORDER, *CAMPAIGN.values)).alias("_r")
-        latest = rows.where(has_required(CAMPAIGN)).groupBy(*CAMPAIGN.keys).agg(packed).select(
-            *CAMPAIGN.keys,
-            *[F.col(f"_r.{c}").alias(c) for c in CAMPAIGN.values],
+        touched = changes.select(*spec.keys).na.drop().distinct()
+        rows = self.raw(spec).where(has_required(spec)).join(touched, list(spec.keys), "left_semi")
+        packed = F.max(F.struct(*ORDER, *spec.values)).alias("_r")
+        latest = rows.groupBy(*spec.keys).agg(packed).select(
+            *spec.keys,
+            *[F.col(f"_r.{c}").alias(c) for c in spec.values],
             F.lit(now).cast("timestamp").alias("updated_at"),
             *[F.col(f"_r.{c}").alias(h) for c, h in zip(ORDER, HIDDEN_ORDER)],
         )
-        return merged.join(touched, "campaign_id", "left_anti").select(*merged.columns).unionByName(latest.select(*merged.columns))
+        columns = [c for c in merged.columns if c != "ym"]
+        out = merged.join(touched, list(spec.keys), "left_anti").select(*columns).unionByName(latest.select(*columns))
+        return self._by_month(out) if spec is FACT else out
 
     def refresh_staging(self, spec: TableSpec, now) -> bool:
         """Merge the load batches and changes that no merge has consumed; return whether there were any.
@@ -328,10 +361,11 @@ class Warehouse:
         """
         table = STAGING_NAMES[spec.name]
         partition = "ym" if spec is FACT else None
+        self.finish_rewrite(spec)
         self._finish_staged(table, self.staging_path(spec), partition)
         raw = self.raw_batches(spec)
         batches = self.unconsumed(table, raw.select("_batch"))
-        changes = self.changes() if spec is CAMPAIGN else None
+        changes = self._written(self.path("changes", spec.name), self._changes_schema(spec))
         runs = [] if changes is None else self.unconsumed(table, changes.select("_run"))
         if not batches and not runs:
             return False
@@ -339,37 +373,50 @@ class Warehouse:
         run_id = uuid.uuid4().hex[:12]
         held_back(pending, spec).write.mode("overwrite").parquet(self.path("held", spec.name, f"_run={run_id}"))
         staged = self.path("work", run_id, table)
-        merged = self.merge_rows(spec, pending, now, run_id)
         if runs:
-            merged = self._rekeyed(merged, changes.where(F.col("_run").isin(*runs)), now)
+            changes = changes.where(F.col("_run").isin(*runs))
+            keys = pending.select(*spec.keys).unionByName(changes.select(*spec.keys))
+            months = touched_months(keys) if spec is FACT else None
+            merged = self._retaken(spec, self.merge_rows(spec, pending, now, run_id, months), changes, now)
+        else:
+            merged = self.merge_rows(spec, pending, now, run_id)
         writer = merged.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(staged)
+        if runs and spec is FACT:
+            self._clear_months(set(months) - {r.ym for r in self._read(staged, self._stored_schema(table)).select("ym").distinct().collect()})
         consumed = batches + runs
         self._record(table, run_id, "staged", staged, consumed)
         self._publish(table, staged, self.staging_path(spec), partition)
         self._record(table, run_id, "published", staged, consumed)
         return True
 
-    def changes(self) -> DataFrame:
-        """Images of changed raw campaign rows by the run (``_run``) that changed them."""
+    def _clear_months(self, months: set[str]) -> None:
+        """Empty the staging months whose last fact a change took away; publishing replaces only months that have rows."""
+        for month in months:
+            schema = T.StructType([f for f in self._stored_schema("fact") if f.name != "ym"])
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.staging_path(FACT)}/ym={month}")
+
+    def _changes_schema(self, spec: TableSpec) -> T.StructType:
         fields = [T.StructField("action", T.StringType()), T.StructField("is_update", T.BooleanType()), T.StructField("_run", T.StringType())]
-        return self._read(self.path("changes", "raw_campaign"), T.StructType(CAMPAIGN.raw_schema().fields + fields))
+        return T.StructType(spec.raw_schema().fields + fields)
+
+    def changes(self, spec: TableSpec = CAMPAIGN) -> DataFrame:
+        """Images of changed raw rows by the run (``_run``) that changed them."""
+        return self._read(self.path("changes", spec.name), self._changes_schema(spec))
 
     # --- mart ----------------------------------------------------------------
 
     def rebuild_mart(self) -> None:
         """Replace the mart in full from the four staging tables."""
-        self._finish_staged("mart", self.path("mart"), "ym", dynamic=False)
+        self._finish_staged("mart", self.path("mart"), "ym")
         run_id = uuid.uuid4().hex[:12]
-        mart = campaign_daily_mart(
-            self.staging(FACT), self.staging(AD), self.staging(AD_GROUP), self.staging(CAMPAIGN)
-        ).withColumn("ym", month_of()).hint("rebalance", F.col("ym"))
+        mart = self._by_month(campaign_daily_mart(self.staging(FACT), self.staging(AD), self.staging(AD_GROUP), self.staging(CAMPAIGN)))
         staged = self.path("work", run_id, "mart")
         mart.write.mode("overwrite").partitionBy("ym").parquet(staged)
-        self._record("mart", run_id, "staged", staged, None)
-        self._publish("mart", staged, self.path("mart"), "ym", dynamic=False)
+        self._record("mart", run_id, "staged", staged, None, whole=True)
+        self._publish("mart", staged, self.path("mart"), "ym", whole=True)
         self._record("mart", run_id, "published", staged, None)
 
     def daily_refresh(self, now, fail_before: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ import decimal
 import duckdb
 import pytest
 
-from spendlens.plans import audits, landing, reports
+from spendlens.plans import audits, landing, reports, stateful
 
 TABLES = ("raw_campaign", "raw_ad_group", "raw_ad", "raw_ad_daily", "landed_lines", "load_log")
 CASES = [
     (mod, name[:-4].lower(), name)
-    for mod in (reports, audits, landing)
+    for mod in (reports, audits, landing, stateful)
     for name in dir(mod)
     if name.endswith("_SQL") and name != "MART_SQL"
 ]

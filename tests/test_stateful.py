@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from spendlens.operators.changes import apply_rekey
+from spendlens.operators.changes import apply_rekey, apply_update
 from spendlens.operators.mart import mart_from_raw
 from spendlens.operators.staging import latest_per_key
 from spendlens.plans import stateful
@@ -163,3 +163,48 @@ def test_a_fact_merge_reads_the_touched_months_only(warehouse, capsys):
     load(warehouse, FACT, "f2", fact(3, 5), at=T1)
     warehouse.refresh_staging(FACT, T1)
     assert rows(warehouse.staging(FACT), "clicks", "updated_at") == [(5, T1), (9, T0)]
+
+
+def test_corrected_rows_reach_staging(warehouse):
+    load(warehouse, FACT, "f1", fact(3, 40), fact(3, 4, day=2), (*fact(3, 5, day=3)[:5], None, 7, 0, Decimal("1.00")))
+    load(warehouse, FACT, "f2", fact(4, 4), at=T1)
+    warehouse.refresh_staging(FACT, T0)
+    swap = {"impressions": "clicks", "clicks": "impressions"}
+    _, listed = apply_update(warehouse, FACT, "clicks > impressions", swap)
+    assert rows(listed, "source_file", "file_row", "column_name", "old_value", "new_value") == [("f1.csv", 1, "clicks", "40", "10"), ("f1.csv", 1, "impressions", "10", "40")]
+    assert apply_update(warehouse, FACT, "clicks > impressions", swap)[1].count() == 0
+    apply_update(warehouse, FACT, "ad_id = 4", {"date": "date'2026-03-01'"})
+    warehouse.refresh_staging(FACT, T1)
+    staged = {(r.ad_id, r.date.month, r.date.day): (r.impressions, r.clicks) for r in warehouse.staging(FACT).collect()}
+    assert staged == {(3, 1, 1): (40, 10), (3, 1, 2): (10, 4), (3, 1, 3): (None, 7), (4, 3, 1): (10, 4)}
+    apply_update(warehouse, FACT, "ad_id = 4", {"date": "null"})
+    warehouse.refresh_staging(FACT, T1)
+    assert warehouse.staging(FACT).count() == 3
+    with pytest.raises(ValueError):
+        apply_update(warehouse, FACT, "true", {"loaded_at": "null"})
+
+
+@pytest.mark.parametrize("step", ["work", "changes", "staged", "_publish"])
+def test_a_correction_that_fails_loses_no_row(warehouse, monkeypatch, step):
+    load(warehouse, CAMPAIGN, "c1", (1, "Moved", "Search"), (2, "Other", "Social"))
+    load(warehouse, CAMPAIGN, "c2", (3, "Third", "Social"))
+    publish, record, path = Warehouse._publish, Warehouse._record, Warehouse.path
+
+    def failing(original):
+        def stop(self, *args, **more):
+            if original is not publish and step not in args[:3]:
+                return original(self, *args, **more)
+            if original is publish:  # half of the table is gone when the write stops
+                self.raw(CAMPAIGN).limit(0).write.mode("overwrite").parquet(path(self, "raw", CAMPAIGN.name, "_batch=c1"))
+            raise RuntimeError("stopped")
+
+        return stop
+
+    for original in ([publish] if step == "_publish" else [record, path]):
+        monkeypatch.setattr(Warehouse, original.__name__, failing(original))
+    with pytest.raises(RuntimeError):
+        apply_rekey(warehouse, "Moved", 7)
+    monkeypatch.undo()
+    apply_rekey(warehouse, "Moved", 7)
+    warehouse.refresh_staging(CAMPAIGN, T1)
+    assert rows(warehouse.staging(CAMPAIGN), "campaign_id", "campaign_name") == [(2, "Other"), (3, "Third"), (7, "Moved")]
