@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import changes as C
+from spendlens.plans import catalogue
 from spendlens.plans.warehouse import Warehouse, seed
 from spendlens.schemas import AD, AD_GROUP, BY_NAME, CAMPAIGN, FACT, SPECS
 from spendlens.session import new_work_dir
@@ -192,11 +193,14 @@ def staging_change_pairs_merge(spark: SparkSession, root: str, now: dt.datetime
 
 
 def warehouse_profile(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    """Type, rule, rows and nulls of every column of the warehouse after a nightly refresh."""
+    """Declare the warehouse's tables, fill them by a nightly refresh, and report type, rule, rows and nulls of every column."""
     wh = _warehouse(spark, "profile")
+    databases = wh.root.split("/")[-1].replace("-", "_") + "_"
+    catalogue.declare(wh, databases)
     seed(wh, _raw(spark, root))
     wh.daily_refresh(_clock(now))
-    return wh.profile()
+    catalogue.refresh(wh, databases)
+    return catalogue.profile(wh, databases)
 
 
 def report_refresh(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:

@@ -107,10 +107,11 @@ class Warehouse:
     # --- reading -------------------------------------------------------------
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        rows = self._written(path, schema)  # a table never written reads as empty
+        rows = self.written(path, schema)  # a table never written reads as empty
         return self.spark.createDataFrame([], schema) if rows is None else rows
 
-    def _written(self, path: str, schema: T.StructType) -> DataFrame | None:
+    def written(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """The rows under a path, None if nothing was written there yet."""
         try:
             return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
@@ -129,9 +130,9 @@ class Warehouse:
 
     def raw_batches(self, spec: TableSpec) -> DataFrame:
         """The raw rows with the load batch (``_batch``) of each."""
-        return self._read(self.raw_path(spec), self._stored_schema(spec.name))
+        return self._read(self.raw_path(spec), self.stored_schema(spec.name))
 
-    def _stored_schema(self, table: str) -> T.StructType:
+    def stored_schema(self, table: str) -> T.StructType:
         """Columns of a table's files, with its partition column."""
         month = T.StructField("ym", T.StringType())
         if table == "mart":
@@ -148,7 +149,7 @@ class Warehouse:
 
     def staging_stored(self, spec: TableSpec, months: Sequence[str] | None = None) -> DataFrame:
         """Staging rows with their order keys. With ``months``, no other month's facts are read."""
-        rows = self._read(self.staging_path(spec), self._stored_schema(STAGING_NAMES[spec.name]))
+        rows = self._read(self.staging_path(spec), self.stored_schema(STAGING_NAMES[spec.name]))
         return (rows if months is None else rows.where(F.col("ym").isin(*months))).drop("ym")
 
     def staging(self, spec: TableSpec, months: Sequence[str] | None = None) -> DataFrame:
@@ -156,11 +157,11 @@ class Warehouse:
         return self.staging_stored(spec, months).select(*spec.staging_schema().fieldNames())
 
     def mart(self) -> DataFrame:
-        df = self._read(self.path("mart"), self._stored_schema("mart"))
+        df = self._read(self.path("mart"), self.stored_schema("mart"))
         return df.select(*MART_SCHEMA.fieldNames())
 
     def campaign_daily_totals(self) -> DataFrame:
-        return self._read(self.path("campaign_daily_totals"), self._stored_schema("campaign_daily_totals")).drop("ym")
+        return self._read(self.path("campaign_daily_totals"), self.stored_schema("campaign_daily_totals")).drop("ym")
 
     def state(self) -> DataFrame:
         return self._read(self.path("state"), STATE_SCHEMA)
@@ -203,7 +204,7 @@ class Warehouse:
         Only the partitions present in the staged result are replaced, or
         the ``whole`` target.
         """
-        df = self._read(staged, self._stored_schema(table))
+        df = self._read(staged, self.stored_schema(table))
         writer = df.write.mode("overwrite")
         if partition:
             writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(partition)
@@ -365,7 +366,7 @@ class Warehouse:
         self._finish_staged(table, self.staging_path(spec), partition)
         raw = self.raw_batches(spec)
         batches = self.unconsumed(table, raw.select("_batch"))
-        changes = self._written(self.path("changes", spec.name), self._changes_schema(spec))
+        changes = self.written(self.path("changes", spec.name), self._changes_schema(spec))
         runs = [] if changes is None else self.unconsumed(table, changes.select("_run"))
         if not batches and not runs:
             return False
@@ -385,7 +386,7 @@ class Warehouse:
             writer = writer.partitionBy(partition)
         writer.parquet(staged)
         if runs and spec is FACT:
-            self._clear_months(set(months) - {r.ym for r in self._read(staged, self._stored_schema(table)).select("ym").distinct().collect()})
+            self._clear_months(set(months) - {r.ym for r in self._read(staged, self.stored_schema(table)).select("ym").distinct().collect()})
         consumed = batches + runs
         self._record(table, run_id, "staged", staged, consumed)
         self._publish(table, staged, self.staging_path(spec), partition)
@@ -395,7 +396,7 @@ class Warehouse:
     def _clear_months(self, months: set[str]) -> None:
         """Empty the staging months whose last fact a change took away; publishing replaces only months that have rows."""
         for month in months:
-            schema = T.StructType([f for f in self._stored_schema("fact") if f.name != "ym"])
+            schema = T.StructType([f for f in self.stored_schema("fact") if f.name != "ym"])
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.staging_path(FACT)}/ym={month}")
 
     def _changes_schema(self, spec: TableSpec) -> T.StructType:
@@ -440,32 +441,12 @@ class Warehouse:
     def publish_report(self, mart: DataFrame, now: dt.datetime) -> DataFrame:
         """Write the data of each visual as a table under ``reports/``; return all in one shape, with the refresh label."""
         parts = []
-        for name, (rows, keys) in R.page_datasets(mart, now.date()).items():
+        for name, (rows, keys) in R.page_datasets(mart, R.in_utc(now).date()).items():
             path = self.path("reports", name)
             rows.write.mode("overwrite").parquet(path)
             parts.append(R.measures_long(name, self._read(path, rows.schema), keys))
         return reduce(DataFrame.unionByName, parts).withColumn("last_refreshed", F.lit(R.refresh_label(now)))
 
-    def profile(self) -> DataFrame:
-        """One row for each column of the nine tables: its type, whether it is required, and the table's rows and its nulls."""
-        tables = []
-        for spec in SPECS:
-            name = f"{spec.prefix}_daily" if spec is FACT else spec.prefix
-            tables += [("raw", name, self.raw(spec), ()), ("staging", name, self.staging(spec), spec.required)]
-        tables.append(("analytics", "fact_campaign_performance_daily", self.mart(), ("date", "campaign_id")))
-        parts = []
-        for layer, name, rows, required in tables:
-            counts = rows.agg(F.count("*").alias("_rows"), *[F.count(c).alias(c) for c in rows.columns])
-            columns = [
-                F.struct(
-                    F.lit(f.name).alias("column_name"), F.lit(i).cast("bigint").alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.lit(f.name in required).alias("required"), F.col("_rows").alias("row_count"), (F.col("_rows") - F.col(f.name)).alias("null_count"),
-                )
-                for i, f in enumerate(rows.schema, 1)
-            ]
-            parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
-        return reduce(DataFrame.unionByName, parts)
-
 
 def seed(warehouse: Warehouse, raw_tables: dict[str, DataFrame], load_log: DataFrame | None = None) -> None:
     """Start a warehouse from existing raw tables, by name, and an existing load log. Raw tables that aren't given are empty."""
