@@ -29,21 +29,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near-duplicates.
 
-    Different texts under one doc_id are documents of their own. Rows without a doc_id stay.
+    Different texts under one doc_id are documents of their own, and so are rows without a doc_id, which come last.
     """
     key, rows = "doc_id", docs
-    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         key = "row_key"
-        rows = saved(docs.orderBy("doc_id", F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()), "documents")
-    found = near_duplicates.classes(rows.where("doc_id is not null"), key)
+        rows = saved(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()), "documents")
+    found = near_duplicates.classes(rows, key)
     gone = saved(found.where(F.col(key) != F.col("class_id")).select(key), "duplicates")
     return rows.join(gone, key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold a benchmark question go."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(saved(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold a benchmark question go, each judged by its text alone, whatever its doc_id."""
+    texts = docs.select(F.md5("text").alias("text_key"), "text").where("text is not null")
+    found = decontamination.contaminated(texts, spark.read.parquet(f"{root}/benchmark.parquet"), "text_key")
+    leaks = saved(found.select("text_key").distinct(), "leaks")
+    return docs.join(leaks, F.md5(docs["text"]) == leaks["text_key"], "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
