@@ -150,12 +150,26 @@ def test_near_duplicates_agree_with_all_pairs(spark):
     assert near_duplicates.classes(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_texts_under_a_repeated_or_missing_id_are_kept(spark):
-    a, b, c = (sentence(i, 40) for i in range(3))
-    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, a), (None, b)]
+def test_texts_under_a_repeated_or_missing_id_are_judged_on_their_own(spark, tmp_path):
+    a, b, c, d = (sentence(i, 40) for i in range(4))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, a), (None, d), (None, None), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
-    assert Counter(kept) == Counter([(1, a), (2, b), (3, c), (None, a), (None, b)])
+    assert Counter(kept) == Counter([(1, a), (2, b), (3, c), (None, d), (None, None), (4, None)])
+    spark.createDataFrame([(1, a), (2, d)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()]
+    assert Counter(clean) == Counter([(2, b), (2, b), (3, c), (None, None), (4, None)])
+
+
+def test_all_stages_in_a_row(spark, tmp_path):
+    texts = [sentence(i, 60) for i in range(40)]
+    rows = [(i, text, "en", "web", len(text or "")) for i, text in enumerate([*texts, texts[3], texts[5] + " end", "12 34", None, f"{sentence(90, 30)} password: qZ7pXk83hd1w"])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, texts[7])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == {*range(40), 44} - {7}
+    decoded = segmentation.decode(spark.createDataFrame([(r.doc_id, r.ids) for r in found if r.doc_id == 44], "doc_id long, ids array<int>"), segmentation.load())
+    assert {r.text for r in decoded.collect()} == {f"{sentence(90, 30)} password: [SECRET]"}
 
 
 def test_components_of_a_chain_and_a_star(spark):
