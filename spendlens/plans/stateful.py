@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import changes as C
 from spendlens.plans import catalogue
+from spendlens.plans.reports import MART_SQL
 from spendlens.plans.warehouse import Warehouse, seed
 from spendlens.schemas import AD, AD_GROUP, BY_NAME, CAMPAIGN, FACT, SPECS
 from spendlens.session import new_work_dir
@@ -128,6 +129,24 @@ def daily_refresh(spark: SparkSession, root: str, now: dt.datetime | None = None
     return wh.daily_refresh(_clock(now))
 
 
+INCREMENTAL_REFRESH_SQL = MART_SQL + "SELECT * FROM mart"
+
+
+def incremental_refresh(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """The mart after two nightly refreshes: the first without the last tenth of the loading time, the second with all rows.
+
+    The second recomputes only months that late facts, renamed campaigns or moved ads touch.
+    """
+    wh, raw = _warehouse(spark, "incremental"), _raw(spark, root)
+    first, last = raw[FACT.name].agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    early = F.col("loaded_at") <= F.lit(last and last - (last - first) / 10)
+    for batch, part in (("early", early), ("late", ~F.coalesce(early, F.lit(False)))):
+        for spec in SPECS:
+            wh.append_batch(wh.raw_path(spec), raw[spec.name].select(*spec.raw_schema().names).where(part), batch)
+        wh.daily_refresh(_clock(now))
+    return wh.mart()
+
+
 def files_to_mart(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Load every unlogged landed file, then run the nightly refresh."""
     wh = _warehouse(spark, "files-to-mart")

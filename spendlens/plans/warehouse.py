@@ -11,6 +11,7 @@ Layout under the warehouse root (a folder shared by the cluster)::
     changes/<raw table>/_run=<id>/    images of changed raw rows, until a merge consumes them
     staging/<table>/[ym=<yyyy-MM>/]   current rows; facts partitioned by month
     mart/ym=<yyyy-MM>/                the daily campaign mart
+    lineage/                          the campaign of each ad, as the mart was last computed with
     reports/<dataset>/                data of each report visual
     work/<run id>/...                 staged results before they are published
     state/                            append-only log of staged and published runs
@@ -44,7 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.operators import reports as R
-from spendlens.operators.mart import campaign_daily_mart
+from spendlens.operators.mart import ad_lineage, campaign_daily_mart
 from spendlens.operators.staging import ORDER, has_required, held_back
 from spendlens.schemas import AD, AD_GROUP, BY_NAME, CAMPAIGN, FACT, FILE_RESULT_SCHEMA, LOAD_LOG_SCHEMA, MART_SCHEMA, SPECS, TableSpec
 from spendlens.session import saved
@@ -88,6 +89,10 @@ def touched_months(rows: DataFrame) -> list[str]:
     return [row.ym for row in rows.where(has_required(FACT)).select(month_of().alias("ym")).distinct().collect()]
 
 
+# State entries of this name list the months that a fact merge touched, until the mart is computed anew for them.
+_FACT_MONTHS = "fact_months"
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -297,12 +302,14 @@ class Warehouse:
         """Merge a batch of raw fact rows into staging; return the touched months."""
         self._finish_staged("fact", self.staging_path(FACT), "ym")
         staged = self.path("work", f"stream-{batch}-{uuid.uuid4().hex[:12]}", "fact")
-        merged = self.merge_rows(FACT, rows, now, batch)
+        months = touched_months(rows)
+        merged = self.merge_rows(FACT, rows, now, batch, months)
         merged.write.partitionBy("ym").parquet(staged)
+        self._record(_FACT_MONTHS, uuid.uuid4().hex[:12], "pending", None, months)
         self._record("fact", batch, "staged", staged, [])
         self._publish("fact", staged, self.staging_path(FACT), "ym")
         self._record("fact", batch, "published", staged, [])
-        return touched_months(rows)
+        return months
 
     # --- staging merges ------------------------------------------------------
 
@@ -374,30 +381,34 @@ class Warehouse:
         run_id = uuid.uuid4().hex[:12]
         held_back(pending, spec).write.mode("overwrite").parquet(self.path("held", spec.name, f"_run={run_id}"))
         staged = self.path("work", run_id, table)
+        keys = pending.select(*spec.keys)
         if runs:
             changes = changes.where(F.col("_run").isin(*runs))
-            keys = pending.select(*spec.keys).unionByName(changes.select(*spec.keys))
-            months = touched_months(keys) if spec is FACT else None
-            merged = self._retaken(spec, self.merge_rows(spec, pending, now, run_id, months), changes, now)
-        else:
-            merged = self.merge_rows(spec, pending, now, run_id)
+            keys = keys.unionByName(changes.select(*spec.keys))
+        months = touched_months(keys) if spec is FACT else None
+        merged = self.merge_rows(spec, pending, now, run_id, months)
+        if runs:
+            merged = self._retaken(spec, merged, changes, now)
         writer = merged.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(staged)
-        if runs and spec is FACT:
-            self._clear_months(set(months) - {r.ym for r in self._read(staged, self.stored_schema(table)).select("ym").distinct().collect()})
+        if spec is FACT:
+            self._clear_months(table, months, staged, self.staging_path(spec))
+            self._record(_FACT_MONTHS, run_id, "pending", None, months)
         consumed = batches + runs
         self._record(table, run_id, "staged", staged, consumed)
         self._publish(table, staged, self.staging_path(spec), partition)
         self._record(table, run_id, "published", staged, consumed)
         return True
 
-    def _clear_months(self, months: set[str]) -> None:
-        """Empty the staging months whose last fact a change took away; publishing replaces only months that have rows."""
-        for month in months:
-            schema = T.StructType([f for f in self.stored_schema("fact") if f.name != "ym"])
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.staging_path(FACT)}/ym={month}")
+    def _clear_months(self, table: str, months: Sequence[str], staged: str, target: str) -> None:
+        """Empty those of the computed months that have no row any more; publishing replaces only months that have some."""
+        schema = self.stored_schema(table)
+        left = {row.ym for row in self._read(staged, schema).select("ym").distinct().collect()}
+        stored = {row.ym for row in self._read(target, schema).where(F.col("ym").isin(*months)).select("ym").distinct().collect()}
+        for month in stored - left:
+            self.spark.createDataFrame([], T.StructType([f for f in schema if f.name != "ym"])).write.mode("overwrite").parquet(f"{target}/ym={month}")
 
     def _changes_schema(self, spec: TableSpec) -> T.StructType:
         fields = [T.StructField("action", T.StringType()), T.StructField("is_update", T.BooleanType()), T.StructField("_run", T.StringType())]
@@ -409,19 +420,42 @@ class Warehouse:
 
     # --- mart ----------------------------------------------------------------
 
-    def rebuild_mart(self) -> None:
-        """Replace the mart in full from the four staging tables."""
+    def refresh_mart(self, whole: bool = False) -> list[str] | None:
+        """Bring the mart up to date with staging; return the months computed anew, None for all.
+
+        These are the months of facts merged since the last time, and those with facts of ads that now
+        roll up to another campaign, or to one with another name or channel. A ``whole`` refresh, like the
+        first, computes every month. The ads' campaigns are kept last, so a run that fails is made up for by the next.
+        """
         self._finish_staged("mart", self.path("mart"), "ym")
+        entries = self.state().where(F.col("table") == _FACT_MONTHS)
+        pending = self.unconsumed("mart", entries.select("run_id"))
+        dimensions = self.staging(AD), self.staging(AD_GROUP), self.staging(CAMPAIGN)
+        lineage = saved(ad_lineage(*dimensions), "lineage")
+        known = self.written(self.path("lineage"), lineage.schema)
+        months = None
+        if not whole and known is not None:
+            same = reduce(lambda x, y: x & y, [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in lineage.columns])
+            differs = lineage.alias("n").join(known.alias("k"), "ad_id", "full").where(~same).select("ad_id").distinct()
+            moved = self._read(self.staging_path(FACT), self.stored_schema("fact")).join(differs, "ad_id", "left_semi").select("ym")
+            merged = entries.where(F.col("run_id").isin(*pending)).select(F.explode("consumed").alias("ym"))
+            months = sorted(row.ym for row in moved.unionByName(merged).distinct().collect())
+            if not months:
+                return months
         run_id = uuid.uuid4().hex[:12]
-        mart = self._by_month(campaign_daily_mart(self.staging(FACT), self.staging(AD), self.staging(AD_GROUP), self.staging(CAMPAIGN)))
         staged = self.path("work", run_id, "mart")
+        mart = self._by_month(campaign_daily_mart(self.staging(FACT, months), *dimensions))
         mart.write.mode("overwrite").partitionBy("ym").parquet(staged)
-        self._record("mart", run_id, "staged", staged, None, whole=True)
-        self._publish("mart", staged, self.path("mart"), "ym", whole=True)
-        self._record("mart", run_id, "published", staged, None)
+        if months is not None:
+            self._clear_months("mart", months, staged, self.path("mart"))
+        self._record("mart", run_id, "staged", staged, pending, whole=months is None)
+        self._publish("mart", staged, self.path("mart"), "ym", whole=months is None)
+        lineage.write.mode("overwrite").parquet(self.path("lineage"))
+        self._record("mart", run_id, "published", staged, pending)
+        return months
 
     def daily_refresh(self, now, fail_before: str | None = None) -> DataFrame:
-        """Merge campaign, ad group, ad and fact changes in order, then rebuild the mart.
+        """Merge campaign, ad group, ad and fact changes in order, then bring the mart up to date.
 
         A failing step raises and leaves its changes and every later step's
         pending. ``fail_before`` names a step to fail on purpose, for drills.
@@ -433,7 +467,7 @@ class Warehouse:
         if fail_before == "mart":
             raise RuntimeError("refresh stopped before mart")
         # Always: an earlier run or the stream may have merged changes and not come this far.
-        self.rebuild_mart()
+        self.refresh_mart()
         return self.mart()
 
     # --- reports -------------------------------------------------------------

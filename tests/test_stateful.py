@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from spendlens.operators.changes import apply_rekey, apply_update
-from spendlens.operators.mart import mart_from_raw
+from spendlens.operators.mart import campaign_daily_mart, mart_from_raw
 from spendlens.operators.staging import latest_per_key
 from spendlens.plans import stateful
 from spendlens.plans.warehouse import Warehouse
@@ -208,3 +208,26 @@ def test_a_correction_that_fails_loses_no_row(warehouse, monkeypatch, step):
     apply_rekey(warehouse, "Moved", 7)
     warehouse.refresh_staging(CAMPAIGN, T1)
     assert rows(warehouse.staging(CAMPAIGN), "campaign_id", "campaign_name") == [(2, "Other"), (3, "Third"), (7, "Moved")]
+
+
+def test_only_affected_months_of_the_mart_are_computed_anew(warehouse):
+    hierarchy(warehouse)
+    load(warehouse, AD, "a2", (4, 2, "Other ad"))
+    in_month = lambda ad, clicks, month: (dt.date(2026, month, 1), *fact(ad, clicks)[1:])
+    load(warehouse, FACT, "f1", in_month(3, 1, 1), in_month(4, 2, 2), in_month(3, 3, 3))
+    warehouse.daily_refresh(T0)
+
+    def after(spec, batch, *values):
+        load(warehouse, spec, batch, *values, at=T1)
+        warehouse.refresh_staging(spec, T1)
+        months = warehouse.refresh_mart()
+        stored = rows(warehouse.mart(), *MART_COLUMNS)
+        whole = campaign_daily_mart(*[warehouse.staging(s) for s in (FACT, AD, AD_GROUP, CAMPAIGN)])
+        assert stored == rows(whole, *MART_COLUMNS)
+        return months
+
+    assert warehouse.refresh_mart() == []
+    assert after(FACT, "f2", in_month(4, 9, 2)) == ["2026-02"]
+    assert after(AD, "a3", (4, 99, "Orphan now")) == ["2026-02"] and warehouse.mart().count() == 2
+    assert after(CAMPAIGN, "c2", (1, "New name", "Search"), (8, "Unused", "Search")) == ["2026-01", "2026-03"]
+    assert after(AD_GROUP, "g2", (99, 8, "Found")) == ["2026-02"] and warehouse.mart().count() == 3
