@@ -376,9 +376,13 @@ def extract(rows: DataFrame, w: dict[str, np.ndarray], markup: str = "html", nam
 
 
 def sample(rows: DataFrame, key: str = "page_id", markup: str = "html", count: int = LEARNED_PAGES) -> list[str]:
-    """At most `count` pages to learn from, picked by a hash of their key."""
-    able = rows.where(F.length(markup).between(1, LEARNED_CHARS)).select(F.xxhash64(key).alias("order"), F.xxhash64(markup).alias("then"), F.col(markup).alias("page"))
-    return [row.page for row in able.orderBy("order", "then").limit(count).collect()]
+    """At most `count` pages to learn from, picked by a hash of their key. Repeated ones count once.
+
+    The hashes are picked first, so that tasks send no page that isn't used.
+    """
+    able = rows.where(F.length(markup).between(1, LEARNED_CHARS)).select(F.xxhash64(key, markup).alias("order"), F.col(markup).alias("page"))
+    picked = [row.order for row in able.select("order").distinct().orderBy("order").limit(count).collect()]
+    return [row.page for row in sorted(able.where(F.col("order").isin(*picked)).distinct().collect())]
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
