@@ -68,9 +68,22 @@ def _random_cost(symbol: str) -> float:
     return 0.0 if symbol == " " else log10(10 if symbol.isdigit() else 26 if symbol.isalpha() else 33)
 
 
+def _repeated(value: str, unit: int) -> list[int]:
+    """For each place, how many characters from there on equal those `unit` further."""
+    out = [0] * (len(value) + 1)
+    for i in range(len(value) - unit - 1, -1, -1):
+        if value[i] == value[i + unit]:
+            out[i] = out[i + 1] + 1
+    return out
+
+
 def guess_cost(value: str) -> float:
-    """Power of ten of the guesses that the cheapest segmentation takes. An empty value takes none."""
+    """Power of ten of the guesses that the cheapest segmentation takes. An empty value takes none.
+
+    The time grows with the value's length alone, so very long ones are judged whole too.
+    """
     size, lower = len(value), value.lower()
+    repeats = [_repeated(value, unit) for unit in range(1, min(8, size // 2) + 1)]
     plain = lower.translate(_PLAIN)
     best = [0.0] + [float("inf")] * size
     for i in range(size):
@@ -88,10 +101,8 @@ def guess_cost(value: str) -> float:
                 while end < size and at + end - i < len(row) and row[at + end - i] == lower[end]:
                     end += 1
                 best[end] = min(best[end], base + log10(40 * (end - i)))
-        for unit in range(1, min(8, (size - i) // 2) + 1):
-            end = i + unit
-            while value.startswith(value[i : i + unit], end):
-                end += unit
+        for unit, repeated in enumerate(repeats, 1):
+            end = i + unit + repeated[i] // unit * unit
             if end >= i + max(3, 2 * unit):
                 best[end] = min(best[end], base + sum(map(_random_cost, value[i : i + unit])) + log10((end - i) // unit))
     return best[size]
@@ -107,7 +118,17 @@ def _named_value(text: str, match: re.Match) -> tuple[int, int]:
         return start, start if ends else end
     if (quote := text.find('"', start, end)) >= 0 and text.count('"', line, start) % 2:
         end = quote  # The name and its value stand in a string, which ends here.
-    while end > start and (text[end - 1] in ".,;:" or (text[end - 1] in ")]}" and text.count(text[end - 1], start, end) > text.count("([{"[")]}".index(text[end - 1])], start, end))):
+    unopened: dict[str, int] = {}
+    while end > start:
+        last = text[end - 1]
+        if last in ")]}":
+            if last not in unopened:
+                unopened[last] = text.count(last, start, end) - text.count("([{"[")]}".index(last)], start, end)
+            if unopened[last] <= 0:
+                break
+            unopened[last] -= 1
+        elif last not in ".,;:":
+            break
         end -= 1
     return start, end
 

@@ -1,5 +1,6 @@
 """Small rows for each operator, compared with plain Python or with what the rows were made to show."""
 
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -198,6 +199,16 @@ def test_secrets_are_found_and_masked():
     assert [credentials.find(x) for x in ODD] == [[]] * len(ODD) and credentials.masked(None) is None
 
 
+@pytest.mark.parametrize("unit", ["a", "ab", "x9!kQz#7", ")", "pass1234"])
+def test_long_values_are_judged_whole_and_soon(unit):
+    # Made-up values of 200,000 characters.
+    value = unit * (200_000 // len(unit))
+    begin = time.time()
+    credentials.find(f"pwd={value} end")
+    assert time.time() - begin < 20
+    assert credentials.guess_cost(unit * 40) <= credentials.guess_cost(unit) + 2
+
+
 def test_named_values_are_found_whole():
     # All values are made up for this test.
     def values(text):
