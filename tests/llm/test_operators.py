@@ -206,7 +206,8 @@ def test_long_values_are_judged_whole_and_soon(unit):
     begin = time.time()
     credentials.find(f"pwd={value} end")
     assert time.time() - begin < 20
-    assert credentials.guess_cost(unit * 40) <= credentials.guess_cost(unit) + 2
+    # A repeated part takes no more than guessing it once, symbol by symbol, and the number of repeats.
+    assert credentials.guess_cost(unit * 40) <= sum(map(credentials._random_cost, unit)) + np.log10(40) + 1e-9
 
 
 def test_named_values_are_found_whole():
