@@ -15,6 +15,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,13 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
 
-#: Coordinates by which buckets are parted further while they hold several classes: 1, 2, 4, 8, then all.
-PARTING = 16
+#: Texts that are compared all with all go in blocks of about so many bytes. Each text counts LEAST_BYTES more, which bounds their number.
+BLOCK_BYTES, LEAST_BYTES = 2 << 20, 2 << 10
+#: Shared runs that one step of such a comparison works on.
+RUNS = 1024
+
+#: Parts in which the copies of one text are dealt to tasks.
+SALTS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,8 +96,31 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(size - shared, 1)
 
 
+def near(left: pa.Array, right: pa.Array, similarity: float) -> np.ndarray:
+    """A matrix that says which texts on the left are similar enough to which on the right.
+
+    It equals `similarities` of all pairs. Runs that only one text has need no look, so the work
+    for edited copies of one text hardly exceeds that for its own runs.
+    """
+    runs, text = bags(pa.concat_arrays([left, right]))
+    size = np.bincount(text, minlength=len(left) + len(right))
+    _, run, times = np.unique(runs, return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1
+    shared = times[run] > 1
+    run, text = number[run[shared]], text[shared]
+    order = np.argsort(run, kind="stable")
+    run, text = run[order], text[order]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(run[-1]) + 1 if len(run) else 0, RUNS):
+        first, last = np.searchsorted(run, (start, start + RUNS))
+        held = np.zeros((len(size), RUNS), np.float32)
+        held[text[first:last], run[first:last] - start] = 1
+        both += held[: len(left)] @ held[len(left) :].T
+    return both / np.maximum(size[: len(left), None] + size[None, len(left) :] - both, 1) >= similarity
+
+
 def _sign(rows: DataFrame) -> DataFrame:
-    """`id`, a hash that equal texts share, the text's buckets and its first darts. Texts without a word have no bucket."""
+    """`id`, a hash that equal texts share and the text's buckets. Texts without a word have no bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = (2 * np.arange(COORDINATES, dtype=np.uint64) + np.uint64(1)) * _STEP
@@ -100,34 +129,71 @@ def _sign(rows: DataFrame) -> DataFrame:
                 names, size = signatures(part.column("text"))
                 buckets = mix((names * salt).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)[size > 0]
                 first = np.concatenate([[0], np.cumsum((size > 0) * BANDS)])
-                darts = (names[:, :PARTING] >> np.uint64(40)).astype(np.int32)
-                columns = [
-                    part.column("id"),
-                    part.column("copy"),
-                    pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(buckets.ravel())),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(darts) + 1) * PARTING, pa.int32()), pa.array(darts.ravel())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "buckets", "darts"])
+                columns = [part.column("id"), part.column("copy"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(buckets.ravel()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "buckets"])
+
+    return rows.mapInArrow(run, f"id {_type(rows)}, copy string, buckets array<long>")
 
-    return rows.mapInArrow(run, "id long, copy string, buckets array<long>, darts array<int>")
+
+def _type(rows: DataFrame) -> str:
+    return rows.schema["id"].dataType.simpleString()
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (`leader`, `id`) whose texts are similar enough."""
+    """The pairs (`a`, `b`) whose texts are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(batch):
-                yield part.select(["leader", "id"]).filter(pa.array(similarities(part.column("text"), part.column("other")) >= similarity))
+                yield part.select(["a", "b"]).filter(pa.array(similarities(part.column("text"), part.column("other")) >= similarity))
+
+    full = pairs.join(texts.select(F.col("id").alias("b"), "text"), "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("other")), "a")
+    return full.select("a", "b", "text", "other").mapInArrow(run, f"a {_type(texts)}, b {_type(texts)}")
+
 
-    full = pairs.join(texts, "id").join(texts.select(F.col("id").alias("leader"), F.col("text").alias("other")), "leader")
-    return full.select("leader", "id", "text", "other").mapInArrow(run, "leader long, id long")
+def _crowded(rows: DataFrame) -> DataFrame:
+    """The rows (`bucket`, `id`) of buckets that hold more than one text, with their `size`."""
+    size = rows.groupBy("bucket").agg(F.count("*").alias("size"))
+    return rows.join(size.where("size > 1"), "bucket")
 
 
-def _crowded(rows: DataFrame, label: str) -> DataFrame:
-    """The rows (`bucket`, `id`, ...) of buckets that hold more than one value of a column, with their `size`."""
-    size = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(label).alias("least"), F.max(label).alias("most"))
-    return rows.join(size.where("least < most").select("bucket", "size"), "bucket")
+def _across(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (`a`, `b`) that join all classes of a bucket of which any two texts are similar enough.
+
+    `members` have `bucket`, `id` and the class so far, `label`. Texts outside a bucket's largest
+    class are compared with all of the bucket, a block of them with a block of the others at a time.
+    Of several buckets with the same members one is enough.
+    """
+    sized = members.join(texts.groupBy("id").agg(F.sum(F.octet_length("text") + LEAST_BYTES).alias("size")), "id")
+    labels = sized.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+    buckets = labels.groupBy("bucket").agg(F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.sum("ids").alias("ids"), F.count("*").alias("labels"))
+    buckets = buckets.where("labels > 1").groupBy("ids", "n").agg(F.min(F.struct("bucket", "main", "size")).alias("one")).select("one.*")
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES)
+    buckets = buckets.select("bucket", F.col("main.label").alias("main"), blocks(F.col("size") - F.col("main.size")).alias("rows"), blocks(F.col("size")).alias("columns"))
+    placed = members.join(buckets, "bucket")
+    own, every = lambda count: F.pmod(F.xxhash64("id"), count), lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    left = placed.where("label != main").select("bucket", "id", F.lit(True).alias("left"), own(F.col("rows")).alias("row"), every("columns").alias("column"))
+    right = placed.select("bucket", "id", F.lit(False).alias("left"), every("rows").alias("row"), own(F.col("columns")).alias("column"))
+
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        left, right = cell.filter(cell["left"]), cell.filter(pc.invert(cell["left"]))
+        if not len(left) or not len(right):
+            return pa.table({"a": left["id"].slice(0, 0), "b": left["id"].slice(0, 0)})
+        alike = near(left["text"].combine_chunks(), right["text"].combine_chunks(), similarity)
+        # Each text takes the least number among those that it is linked to, directly or through others.
+        least, before = np.arange(len(right)), None
+        while before is None or (least != before).any():
+            before = least
+            across = np.where(alike, least, len(right)).min(axis=1)
+            least = np.minimum(least, np.where(alike, across[:, None], len(right)).min(axis=0))
+        found = np.flatnonzero(across < len(right))
+        moved = np.flatnonzero(least != np.arange(len(right)))
+        a = pa.concat_arrays([left["id"].combine_chunks().take(pa.array(found)), right["id"].combine_chunks().take(pa.array(moved))])
+        return pa.table({"a": a, "b": right["id"].combine_chunks().take(pa.array(np.concatenate([across[found], least[moved]])))})
+
+    cells = left.unionByName(right).join(texts.select("id", "text"), "id")
+    return cells.groupBy("bucket", "row", "column").applyInArrow(run, f"a {_type(texts)}, b {_type(texts)}").where("a != b")
 
 
 def classes(rows: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -135,56 +201,38 @@ def classes(rows: DataFrame, key: str = "doc_id", text: str = "text", similarity
 
     Equal texts, and texts linked by a similarity of at least `similarity`, directly or through others,
     have one class, which is named by its least key. A text without a word is near to its exact
-    copies only, and a null text to none. Keys are whole numbers; a repeated key is one
-    document of several texts, all in one class.
+    copies only, and a null text to none. Keys may have any type that can be ordered; a repeated key is one
+    document of several texts, all in one class. Rows without a key are compared with none and have no class.
 
     Texts that share a band share a bucket. Each bucket is led by the text that meets most
     others in its buckets, which in a group of edited copies is one close to the original. All
-    others are compared with it alone. Where a bucket still holds several classes, the texts
-    but for the leader are dealt anew by further coordinates and get another leader. So the
-    work grows with the number of copies and not with its square.
+    others are compared with it alone, so the work grows with the number of copies and not with its
+    square. Where the others still have several classes, those classes are compared text by text.
     """
     copy = F.concat_ws(" ", F.hex(F.xxhash64("text")), F.hash("text"), F.length("text"))
-    source = rows.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = saved(_sign(source.where("text is not null").select("id", copy.alias("copy"), "text")), "signatures")
-    firsts = signed.groupBy("copy").agg(F.min("id").alias("first"))
-    firsts = saved(signed.select("id", "copy").join(firsts, "copy").select("id", "first").distinct(), "copies")
+    source = rows.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    signed = saved(_sign(source.where("id is not null and text is not null").select("id", copy.alias("copy"), "text")), "signatures")
+    # Most texts have no copy. Those of one text are spread over SALTS tasks.
+    copied = signed.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("copy", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = signed.select("id", "copy", F.pmod(F.hash("id"), F.lit(SALTS)).alias("salt"))
+    firsts = saved(salted.join(copied, ["copy", "salt"], "left").select("id", F.coalesce("first", "id").alias("first")).distinct(), "copies")
     later = firsts.where("id != first").select("id").distinct()
-    distinct = signed.join(later, "id", "left_anti").select("id", F.explode("buckets").alias("bucket"))
-    members = saved(_crowded(distinct, "id"), "members")
+    distinct = signed.join(later, "id", "left_anti").select("id", F.explode("buckets").alias("bucket")).distinct()
+    members = saved(_crowded(distinct), "members")
     met = members.groupBy("id").agg(F.sum("size").alias("met"))
-    darts = signed.join(met, "id").groupBy("id", "met").agg(F.min("darts").alias("darts"))
-    known = saved(darts, "known")
     texts = saved(source.join(met, "id", "left_semi"), "texts")
 
-    # `label` is the class so far.
-    members = members.select("bucket", "id", F.col("id").alias("label")).join(known.select("id", "met"), "id")
-    links, labels, parted = None, None, 0
-    while True:
-        leaders = members.groupBy("bucket").agg(F.max(F.struct("met", -F.col("id"), "label")).alias("top"))
-        leaders = leaders.select("bucket", (-F.col("top.col2")).alias("leader"), F.col("top.label").alias("leader_label"))
-        members = saved(members.join(leaders, "bucket").where("id != leader"), "members")
-        found = saved(_alike(members.where("label != leader_label").select("leader", "id").distinct(), texts, similarity), "near")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = components(links.select(F.col("leader").alias("a"), F.col("id").alias("b")))
-        if parted == PARTING:
-            break
-        until = max(1, 2 * parted)
-        again = members.select("bucket", "id", "met").join(known.select("id", "darts"), "id")
-        again = again.select("id", "met", F.xxhash64("bucket", F.slice("darts", parted + 1, until - parted)).alias("bucket"))
-        if labels is not None:
-            again = again.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
-        again = again.withColumn("label", F.coalesce("component", "id") if labels is not None else F.col("id"))
-        members, parted = saved(_crowded(again, "label").select("bucket", "id", "label", "met"), "members"), until
-        if members.isEmpty():
-            break
-
-    if labels is None:
-        named = firsts.select("id", F.col("first").alias("class_id"))
-    else:
-        component = labels.withColumnRenamed("node", "first")
-        named = firsts.join(component, "first", "left").select("id", F.coalesce("component", "first").alias("class_id"))
+    ranked = members.select("bucket", "id").join(met, "id")
+    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("top")).select("bucket", F.col("top.id").alias("leader"))
+    led = saved(members.join(leaders, "bucket").where("id != leader").select("bucket", "id", "leader"), "led")
+    links = saved(_alike(led.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), texts, similarity), "near")
+    labels = components(links)
+    led = led.join(labels.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("label"))
+    more = saved(_across(led, texts, similarity), "near")
+    if not more.isEmpty():
+        labels = components(links.unionByName(more))
+
+    named = firsts.join(labels.withColumnRenamed("node", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("class_id"))
     # A key has several classes only if it is repeated with other texts.
     named = named.groupBy("id").agg(F.min("class_id").alias("class_id"))
     return source.select("id").join(named, "id", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))

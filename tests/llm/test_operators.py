@@ -151,6 +151,36 @@ def test_near_duplicates_agree_with_all_pairs(spark):
     assert near_duplicates.classes(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("edits", [5, 4, 3])
+def test_links_within_a_family_of_less_similar_texts_are_kept(spark, monkeypatch, edits):
+    # Texts alike at about 0.6, 0.7 and 0.75, each with a copy that is 0.8 alike or a little more.
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 200_000)
+    random, base, texts = np.random.default_rng(edits), [f"w{i}" for i in range(200)], []
+    for n in range(150):
+        words = list(base)
+        for turn, changes in enumerate((edits, 4)):
+            for place in random.choice(40, changes, replace=False) * 5:
+                words[place] = f"x{n}y{turn}z{place}"
+            texts.append(" ".join(words))
+    runs = list(map(set, map(bag, texts)))
+    least = list(range(len(texts)))
+    links = [(i, j) for i, j in combinations(least, 2) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])]
+    for _ in texts:
+        before = list(least)
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+        if least == before:
+            break
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(least)) and len(set(least)) > 1
+
+
+def test_near_duplicates_take_keys_of_any_type(spark):
+    rows = [("b", sentence(1, 40)), ("a", sentence(1, 40) + " end"), ("c", sentence(2, 40)), (None, sentence(1, 40)), ("d", None)]
+    found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {"a": "a", "b": "a", "c": "c", None: None, "d": "d"}
+
+
 def test_texts_under_a_repeated_or_missing_id_are_judged_on_their_own(spark, tmp_path):
     a, b, c, d = (sentence(i, 40) for i in range(4))
     rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, a), (None, d), (None, None), (4, None)]
