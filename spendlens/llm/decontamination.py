@@ -5,7 +5,8 @@ placeholders. A capitalised word is a name, also where a sentence begins, unless
 begin with it. Questions are also looked for with plain words in the place of names, so a noun
 that begins a sentence on one side only, or a copy in small letters, is found too. Five-word windows of the templates are joined by hash. A
 question found that way counts if most of its windows stand in the document and its slots
-were filled consistently: one value for each old one. Words may be added or missing between them. All of it is DataFrame functions.
+were filled consistently: one value for each old one. Words may be added or missing between them.
+Questions too short for that must stand in the document as a whole. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ WINDOW = 5
 #: shared run of WINDOW + STRIDE - 1 words always has a window in common.
 STRIDE = 4
 SIMILARITY = 0.8
+#: Questions of fewer words are looked for as a whole.
+LONG = WINDOW + STRIDE - 1
+#: A question of fewer words could be part of any text. A short one with fewer plain words than this, such as "Who wrote Hamlet?", says too little without its own names and numbers.
+TELLING = 3
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons tonnes "
@@ -65,16 +70,54 @@ def _once(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _windows(words: Column, step: int) -> Column:
+def _windows(words: Column, step: int, width: int = WINDOW) -> Column:
     """Hashes of the windows that begin at every step-th word. Fewer words than a window have none."""
 
     def of(known: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(known) - (WINDOW - 1), F.lit(step))
-        return F.when(F.size(known) >= WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice(known, i, WINDOW)))).otherwise(F.array().cast("array<bigint>"))
+        starts = F.sequence(F.lit(1), F.size(known) - (width - 1), F.lit(step))
+        return F.when(F.size(known) >= width, F.transform(starts, lambda i: F.xxhash64(F.slice(known, i, width)))).otherwise(F.array().cast("array<bigint>"))
 
     return _once(words, of)
 
 
+def _filled(template: Column, old: Column, new) -> Column:
+    """The slots of a question: their kind, the question's value and that of the document, `new(i)` for the i-th word."""
+    words = F.transform(template, lambda word, i: F.struct(word.alias("kind"), F.lower(F.get(old, i)).alias("old"), F.lower(new(i)).alias("new")))
+    return F.filter(words, lambda slot: slot["kind"].isin(_NUMBER, _NAME, _UNIT))
+
+
+def _short(source: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """Where questions of TELLING to LONG - 1 words stand whole in the source: `id`, `item`, `found` and the `slots` there. None if there is no such question."""
+    readings = [_words(_template(F.col("text"), names)) for names in (_NAMES, _INNER_NAMES, None)]
+    # A plain word that begins a sentence in the document looks like a name there.
+    readings.append(F.concat(F.array(F.lit(_NAME)), F.slice(readings[-1], 2, LONG)))
+    own = F.array_distinct(F.array(*(F.xxhash64(words) for words in readings)))
+    items = questions.select("item", _words("text").alias("old"), readings[0].alias("template"), own.alias("own"))
+    items = saved(items.withColumn("width", F.size("template")).where(F.col("width").between(TELLING, LONG - 1)), "questions")
+    widths = sorted(row.width for row in items.select("width").distinct().collect())
+    if not widths:
+        return None
+    words = _words(_template(_separated(F.col("text"))))
+    runs = _once(words, lambda known: F.flatten(F.array(*(_windows(known, 1, width) for width in widths))))
+    windows = source.select("id", F.explode(runs).alias("window"))
+    pairs = saved(windows.join(items.select("item", F.explode("own").alias("window")), "window").select("id", "item").distinct(), "candidates")
+
+    separated = source.join(pairs, "id").select("id", "item", _separated(F.col("text")).alias("text"))
+    both = separated.select("id", "item", F.struct(_words("text").alias("words"), _words(_template(F.col("text"))).alias("template")).alias("doc")).join(items, "item")
+    places = _once(
+        F.struct("doc", "own", "width"),
+        lambda x: F.transform(
+            F.filter(F.sequence(F.lit(1), F.size(x["doc"]["template"])), lambda at: F.array_contains(x["own"], F.xxhash64(F.slice(x["doc"]["template"], at, x["width"])))),
+            lambda at: F.slice(x["doc"]["words"], at, x["width"]),
+        ),
+    )
+    placed = both.select("id", "item", "old", "template", F.explode(places).alias("new"))
+    placed = placed.where(F.forall(F.zip_with("template", "new", lambda word, new: word.isin(_NUMBER, _NAME, _UNIT) | (word == F.lower(new))), lambda fits: fits))
+    slots = placed.select("id", "item", F.lit(1.0).alias("found"), "template", _filled(F.col("template"), F.col("old"), lambda i: F.get("new", i)).alias("slots"))
+    telling = F.size("template") - F.size("slots") >= TELLING
+    return slots.where(telling | F.forall("slots", lambda slot: slot["old"] == slot["new"])).drop("template")
+
+
 def contaminated(
     documents: DataFrame, questions: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", question: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -82,15 +125,16 @@ def contaminated(
 
     `found` is the share of the question's windows in the document, `slots` the number of
     its numbers, names and units, and `changed` how many of them have another value there.
-    Questions of under eight words are too short to tell and are never found. Null texts
-    find nothing. Repeated rows count once.
+    Questions of under eight words (LONG) are found where they stand whole, and with other
+    values only if three of their words (TELLING) are neither numbers, names nor units. Those of
+    under three words are never found. Null texts find nothing. Repeated rows count once.
     """
-    items = questions.select(F.col(item).alias("item"), _separated(F.col(question)).alias("text")).where("text is not null and item is not null").distinct()
+    asked = questions.select(F.col(item).alias("item"), _separated(F.col(question)).alias("text")).where("text is not null and item is not null").distinct()
     readings = F.array(*(_windows(_words(_template(F.col("text"), names)), 1) for names in (_NAMES, _INNER_NAMES, None)))
-    items = items.select("item", _words("text").alias("old"), _words(_template(F.col("text"))).alias("template"), readings.alias("readings"))
+    items = asked.select("item", _words("text").alias("old"), _words(_template(F.col("text"))).alias("template"), readings.alias("readings"))
     # The hashes that each window of the question may have in a document.
     own = F.transform(F.col("readings")[0], lambda _, i: F.array_distinct(F.transform("readings", lambda reading: F.get(reading, i))))
-    items = saved(items.where(F.size("template") >= WINDOW + STRIDE - 1).select("item", "old", "template", own.alias("own")), "questions")
+    items = saved(items.where(F.size("template") >= LONG).select("item", "old", "template", own.alias("own")), "questions")
     wanted = saved(items.select("item", F.explode(F.flatten("own")).alias("window")).distinct(), "windows")
 
     source = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -126,11 +170,10 @@ def contaminated(
     tried = tried.withColumn("found", F.size(F.filter("nearest", lambda x: x.isNotNull())) / F.size("nearest")).where(F.col("found") >= similarity)
     # A slot is read by the nearest of the windows that cover it. One without such a window tells nothing.
     covering = lambda i: F.slice("nearest", F.greatest(i - (WINDOW - 2), F.lit(1)), F.least(i + 1, F.lit(WINDOW)))
-    slots = F.filter(
-        F.transform("template", lambda word, i: F.struct(word.alias("kind"), F.lower(F.get("old", i)).alias("old"), F.lower(F.get("words", i + F.array_min(covering(i))["shift"])).alias("new"))),
-        lambda slot: slot["kind"].isin(_NUMBER, _NAME, _UNIT),
-    )
-    filled = tried.select("id", "item", "found", slots.alias("slots")).withColumn("read", F.filter("slots", lambda slot: slot["new"].isNotNull()))
+    slots = _filled(F.col("template"), F.col("old"), lambda i: F.get("words", i + F.array_min(covering(i))["shift"]))
+    filled = tried.select("id", "item", "found", slots.alias("slots"))
+    short = _short(source, asked)
+    filled = (filled if short is None else filled.unionByName(short)).withColumn("read", F.filter("slots", lambda slot: slot["new"].isNotNull()))
     values = lambda part: F.size(F.array_distinct(F.transform("read", part)))
     consistent = values(lambda s: F.struct(s["old"], s["new"])) == values(lambda s: s["old"])
     result = filled.where(consistent).select("id", "item", "found", F.size("slots").alias("slots"), F.size(F.filter("read", lambda s: s["old"] != s["new"])).alias("changed"))

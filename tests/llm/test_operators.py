@@ -125,6 +125,28 @@ def test_slots_are_read_beside_added_words_and_may_share_a_value(spark):
     assert [found[i].changed for i in (0, 1)] == [0, 2] and found[0].slots == 6
 
 
+def test_short_questions_are_found_whole(spark):
+    questions = ["What is 7 times 8 minus 3?", "Who wrote Hamlet?", "Name three old rivers", "Why?", "Apples cost 3 dollars", None, "list four big lakes"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = [
+        f"{sentence(1, 50)}. What is 7 times 8 minus 3? {sentence(2, 50)}",
+        "what is 21 times 9 minus 9",
+        "What is 7 times 8 plus 3? Why?",
+        "He asked who wrote hamlet",
+        "Who wrote Faust?",
+        "name three old rivers",
+        "Name three very old rivers",
+        "Here the apples cost 3 dollars, and pears cost 4 dollars.",
+        "What is 5 times 5 minus 2? What is 7 times 8 minus 3?",
+        "List four big lakes.",
+        "Draw four big lakes.",
+        *ODD,
+    ]
+    found = decontamination.contaminated(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, 0), (1, 0, 3), (3, 1, 0), (5, 2, 0), (7, 4, 0), (8, 0, 0), (9, 6, 0)]
+    assert decontamination.contaminated(documents(spark, texts).limit(0), items).count() == 0
+
+
 def bag(text):
     words = (text or "").split()
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
