@@ -22,6 +22,7 @@ from spendlens.functions import calendar
 from spendlens.operators.mart import mart_from_raw, staging_from_raw
 from spendlens.operators.slicers import Slicers, apply_slicers
 from spendlens.plans.context import latest_load_date
+from spendlens.session import saved
 from spendlens.sources.tables import RawTables
 
 # Staging as a full merge defines it, the mart over it, and the report date:
@@ -370,6 +371,7 @@ def campaign_selection_filter(spark: SparkSession, root: str, campaign_ids=None)
     """
     mart = mart_from_raw(RawTables.read(spark, root))
     if campaign_ids is None:
+        mart = saved(mart, "mart")  # read three times below
         first = mart.agg(F.min("date").alias("d"))
         chosen = mart.join(first, mart["date"] == first["d"]).select("campaign_id").distinct()
         return mart.join(chosen, "campaign_id", "left_semi").select(*mart.columns)
