@@ -393,6 +393,21 @@ def mart_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+# Numbers that places or ads are given to leave out facts early. They bound what every task gets to know.
+FILTER_NUMBERS = 1 << 21
+
+
+def facts_among(facts: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """The facts whose values of ``on`` are in ``wanted``.
+
+    Most others are left out before the join, by a number made from the values, so that few facts
+    are shuffled however many are wanted.
+    """
+    number = F.pmod(F.xxhash64(*on), F.lit(FILTER_NUMBERS)).alias("_number")
+    likely = facts.select("*", number).join(F.broadcast(wanted.select(number).distinct()), "_number", "left_semi").drop("_number")
+    return likely.join(wanted, on, "left_semi")
+
+
 def mart_diff_between_loads(spark: SparkSession, root: str, t1=None, t2=None) -> DataFrame:
     """What a refresh changed in the mart between two load moments.
 
@@ -410,8 +425,8 @@ def mart_diff_between_loads(spark: SparkSession, root: str, t1=None, t2=None) ->
     place = ["date", "device", "country", "city"]
     loaded = new.fact.where(F.col("loaded_at") > F.lit(t1)).select(*place)
     moved = saved(changed_ads(lineage_from_raw(old), lineage_from_raw(new)), "moved-ads")
-    places = saved(loaded.unionByName(new.fact.join(moved, "ad_id", "left_semi").select(*place)).distinct(), "places")
-    facts = saved(new.fact.join(places, place, "left_semi"), "facts")
+    places = saved(loaded.unionByName(facts_among(new.fact, moved, ["ad_id"]).select(*place)).distinct(), "places")
+    facts = saved(facts_among(new.fact, places, place), "facts")
     old, new = (replace(r, fact=facts.where(F.col("loaded_at") <= F.lit(t))) for r, t in ((old, t1), (new, t2)))
     return mart_diff(mart_from_raw(old), mart_from_raw(new))
 

@@ -90,6 +90,21 @@ def test_differences_between_loads_come_from_the_facts_that_can_differ(spark, tm
 def test_selected_campaigns_come_from_one_mart(spark, tmp_path):
     write_tables(spark, tmp_path)
     found = reports.campaign_selection_filter(spark, str(tmp_path))
+def test_facts_that_cannot_differ_are_left_out_before_any_shuffle(spark, tmp_path, capsys):
+    write_tables(spark, tmp_path)
+    facts = RawTables.read(spark, str(tmp_path)).fact
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = audits.facts_among(facts, facts.where("city = 'Oslo'").select("date", "city"), ["date", "city"])
+        lines = plan(found, capsys)
+        assert [r.ad_id for r in found.collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    early = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    assert any("Exchange hashpartitioning" in line for line in lines[:early])
+
+
     assert all("/mart-" in f for f in found.inputFiles())
     assert {(r.campaign_id, r.city) for r in found.collect()} == {(1, "Rome"), (1, "Bari"), (2, "Oslo")}
 
