@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import checked_money
-from spendlens.operators.staging import latest_per_key, staging_rows
+from spendlens.operators.staging import latest_per_key, staging_rows, together
 from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, MART_COLUMNS
 from spendlens.sources.tables import RawTables
 
@@ -40,7 +40,7 @@ def changed_ads(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def campaign_daily_mart(
-    fact: DataFrame, ad: DataFrame, ad_group: DataFrame, campaign: DataFrame, month_parts: int | None = None
+    fact: DataFrame, ad: DataFrame, ad_group: DataFrame, campaign: DataFrame, month_parts: int | None = None, count: int | None = None
 ) -> DataFrame:
     """Sum staging facts by date, campaign, device, country and city.
 
@@ -48,14 +48,14 @@ def campaign_daily_mart(
     beyond ``decimal(12,2)`` raises an error rather than being truncated.
 
     With ``month_parts``, each month lies in at most that many partitions, as
-    suits a table stored by month.
+    suits a table stored by month. ``count``, the number of facts or more, keeps the partitions of many facts small.
     """
     # The names join the sums, so that the facts are shuffled without them. Facts are brought together before
     # any is added up: few share a row of the mart, and in the order of their ads they take less room.
     joined = fact.join(ad_lineage(ad, ad_group, campaign.select("campaign_id")), "ad_id")
     part = F.col("campaign_id") if month_parts is None else F.pmod(F.hash("campaign_id"), F.lit(month_parts))
-    together = joined.select("*", F.trunc("date", "month").alias("_month"), part.alias("_part")).repartition("_month", "_part")
-    sums = together.groupBy("_month", "_part", "date", "campaign_id", "device", "country", "city").agg(
+    parts = joined.select("*", F.trunc("date", "month").alias("_month"), part.alias("_part"))
+    sums = together(parts, "_month", "_part", count=count).groupBy("_month", "_part", "date", "campaign_id", "device", "country", "city").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum("conversions").alias("conversions"),
@@ -87,12 +87,14 @@ def lineage_from_raw(raw: RawTables) -> DataFrame:
 
 
 def mart_from_raw(raw: RawTables) -> DataFrame:
-    """The rebuilt mart over the raw tables, as a lazy plan."""
+    """The rebuilt mart over the raw tables, as a lazy plan. Only the facts are counted at once."""
+    count = raw.fact.count()
     return campaign_daily_mart(
-        latest_per_key(raw.fact, FACT, near=("ad_id",)),
+        latest_per_key(raw.fact, FACT, near=("ad_id",), count=count),
         latest_per_key(raw.ad, AD, values=("ad_group_id",)),
         latest_per_key(raw.ad_group, AD_GROUP, values=("campaign_id",)),
         latest_per_key(raw.campaign, CAMPAIGN),
+        count=count,
     )
 
 

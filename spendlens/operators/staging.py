@@ -23,6 +23,17 @@ from spendlens.schemas import LINEAGE, TableSpec
 ORDER = LINEAGE[2], LINEAGE[0], LINEAGE[1]  # loaded_at, source_file, file_row
 
 
+# Rows that one task sorts. More rows are dealt to more tasks, whatever the session's number of shuffle partitions.
+TASK_ROWS = 500_000
+
+
+def together(rows: DataFrame, *near: str, count: int | None = None) -> DataFrame:
+    """The rows, those with equal values of ``near`` in one partition; given their ``count``, no partition gets large with it."""
+    tasks = 1 + (count or 0) // TASK_ROWS
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *near) if tasks > usual else rows.repartition(*near)
+
+
 def has_required(spec: TableSpec) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.required])
 
@@ -33,7 +44,7 @@ def held_back(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def latest_per_key(
-    raw: DataFrame, spec: TableSpec, keep_lineage: bool = False, values=None, near=None
+    raw: DataFrame, spec: TableSpec, keep_lineage: bool = False, values=None, near=None, count: int | None = None
 ) -> DataFrame:
     """One row per key: the values of its latest delivery, nulls included.
 
@@ -41,15 +52,15 @@ def latest_per_key(
     packed struct is opaque to column pruning, so narrowing here is what
     keeps unused columns out of the shuffle. ``near`` names the key columns
     whose equal values share a partition, all by default; a join or grouping
-    by these needs no further shuffle.
+    by these needs no further shuffle. ``count``, the number of raw rows, keeps
+    the partitions of a large table small.
     """
     carried = list(spec.values if values is None else values)
     carried += list(LINEAGE) if keep_lineage else []
     packed = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in carried if c not in ORDER])
     near = near or spec.keys
     latest = (
-        raw.where(has_required(spec))
-        .repartition(*near)
+        together(raw.where(has_required(spec)), *near, count=count)
         .groupBy(*near, *[k for k in spec.keys if k not in near])
         .agg(F.max(packed).alias("_latest"))
     )

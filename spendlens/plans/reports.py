@@ -373,8 +373,9 @@ def campaign_selection_filter(spark: SparkSession, root: str, campaign_ids=None)
     if campaign_ids is None:
         mart = saved(mart, "mart")  # read three times below
         first = mart.agg(F.min("date").alias("d"))
-        chosen = mart.join(first, mart["date"] == first["d"]).select("campaign_id").distinct()
-        return mart.join(chosen, "campaign_id", "left_semi").select(*mart.columns)
+        # One date, and a few of its campaigns' ids: small beside the mart, which is not shuffled for them.
+        chosen = mart.join(F.broadcast(first), mart["date"] == first["d"]).select("campaign_id").distinct()
+        return mart.join(F.broadcast(chosen), "campaign_id", "left_semi").select(*mart.columns)
     from spendlens.operators.slicers import campaign_filter
 
     return campaign_filter(mart, campaign_ids)

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from spendlens.operators import quality as Q
+from spendlens.operators import staging
 from spendlens.operators.mart import mart_from_raw
 from spendlens.operators.staging import latest_per_key
 from spendlens.plans import audits, reports
@@ -87,9 +88,6 @@ def test_differences_between_loads_come_from_the_facts_that_can_differ(spark, tm
     assert {r.city for r in spark.read.parquet(*files).collect()} == {"Rome", "Oslo"}
 
 
-def test_selected_campaigns_come_from_one_mart(spark, tmp_path):
-    write_tables(spark, tmp_path)
-    found = reports.campaign_selection_filter(spark, str(tmp_path))
 def test_facts_that_cannot_differ_are_left_out_before_any_shuffle(spark, tmp_path, capsys):
     write_tables(spark, tmp_path)
     facts = RawTables.read(spark, str(tmp_path)).fact
@@ -105,12 +103,35 @@ def test_facts_that_cannot_differ_are_left_out_before_any_shuffle(spark, tmp_pat
     assert any("Exchange hashpartitioning" in line for line in lines[:early])
 
 
+def test_selected_campaigns_come_from_one_mart(spark, tmp_path):
+    write_tables(spark, tmp_path)
+    found = reports.campaign_selection_filter(spark, str(tmp_path))
     assert all("/mart-" in f for f in found.inputFiles())
     assert {(r.campaign_id, r.city) for r in found.collect()} == {(1, "Rome"), (1, "Bari"), (2, "Oslo")}
 
 
+def test_the_mart_is_not_shuffled_to_select_campaigns(spark, tmp_path, capsys):
+    write_tables(spark, tmp_path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan(reports.campaign_selection_filter(spark, str(tmp_path)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not any("SortMergeJoin" in line for line in lines)
+
+
 def test_active_ads_of_many_small_campaigns(spark, capsys):
     facts = spark.range(3000).selectExpr("id AS ad_id", "DATE'2024-03-01' AS date")
     found = Q.approx_active_ads(facts, facts.selectExpr("ad_id", "ad_id % 1000 AS campaign_id"))
     assert {r.active_ads_est for r in found.collect()} == {3.0}
     assert not any("approx_count_distinct" in line for line in plan(found, capsys))  # its sketches have full size from the start
+
+
+def test_many_facts_are_dealt_to_many_tasks(spark, tmp_path, capsys, monkeypatch):
+    write_tables(spark, tmp_path)
+    monkeypatch.setattr(staging, "TASK_ROWS", 1)
+    raw = RawTables.read(spark, str(tmp_path))
+    lines = plan(mart_from_raw(raw), capsys)
+    assert sum("Exchange hashpartitioning" in line and ", 6)" in line.replace(", REPARTITION", ")") for line in lines) >= 2
+    assert {(r.campaign_id, r.city, r.clicks) for r in mart_from_raw(raw).collect()} == {(1, "Rome", 16), (1, "Bari", 4), (2, "Oslo", 1)}
