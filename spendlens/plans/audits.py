@@ -255,7 +255,7 @@ def approx_active_ads_by_campaign_month(spark: SparkSession, root: str) -> DataF
         latest_per_key(raw.ad_group, AD_GROUP, values=("campaign_id",)),
         latest_per_key(raw.campaign, CAMPAIGN, values=()),
     )
-    return Q.approx_active_ads(latest_per_key(raw.fact, FACT, values=(), near=("ad_id",)), lineage)
+    return Q.approx_active_ads(latest_per_key(raw.fact, FACT, values=(), near=("ad_id",), count=raw.fact.count()), lineage)
 
 
 REPORT_DIMENSIONS_SQL = MART_SQL + """
