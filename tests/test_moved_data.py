@@ -3,12 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
+
 from spendlens.operators import quality as Q
 from spendlens.operators import staging
 from spendlens.operators.mart import mart_from_raw
 from spendlens.operators.staging import latest_per_key
 from spendlens.plans import audits, reports
-from spendlens.plans.warehouse import Warehouse
+from spendlens.plans.warehouse import Warehouse, write_parts
 from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, SPECS
 from spendlens.sources.tables import RawTables
 
@@ -135,3 +137,15 @@ def test_many_facts_are_dealt_to_many_tasks(spark, tmp_path, capsys, monkeypatch
     lines = plan(mart_from_raw(raw), capsys)
     assert sum("Exchange hashpartitioning" in line and ", 6)" in line.replace(", REPARTITION", ")") for line in lines) >= 2
     assert {(r.campaign_id, r.city, r.clicks) for r in mart_from_raw(raw).collect()} == {(1, "Rome", 16), (1, "Bari", 4), (2, "Oslo", 1)}
+
+
+def test_partitions_are_published_without_a_sort(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a: (seen.append(int(spark.conf.get(setting))), write(*a)))
+    path = str(tmp_path / "months")
+    rows = lambda n, first: spark.range(first, 12, 1, 2).selectExpr(f"id * {n} AS n", "CAST(id AS STRING) AS ym")
+    write_parts(rows(1, 0), path, "ym")
+    write_parts(rows(2, 6), path, "ym")
+    assert min(seen) > 12 and spark.conf.get(setting) == before  # with none open at once, Spark sorts by partition
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4, 5, 12, 14, 16, 18, 20, 22]
