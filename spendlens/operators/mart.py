@@ -4,7 +4,8 @@ Facts reach a campaign only through their ad and ad group. The three
 dimensions are joined first into one ``ad_id -> campaign`` lookup, so the
 large fact side is joined once. Over raw tables, the latest row per key is
 found with the rows of an ad together, so that this join needs no shuffle of
-the facts, whether Spark broadcasts the lookup or not.
+the facts, whether Spark broadcasts the lookup or not. An ad that runs always
+can have a tenth of all facts; these are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import checked_money
-from spendlens.operators.staging import latest_per_key, staging_rows, together
-from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, MART_COLUMNS
+from spendlens.operators.staging import AdShares, latest_per_key, staging_rows, together
+from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, MART_COLUMNS, MART_KEY
 from spendlens.sources.tables import RawTables
 
 
@@ -40,7 +41,8 @@ def changed_ads(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def campaign_daily_mart(
-    fact: DataFrame, ad: DataFrame, ad_group: DataFrame, campaign: DataFrame, month_parts: int | None = None, count: int | None = None
+    fact: DataFrame, ad: DataFrame, ad_group: DataFrame, campaign: DataFrame, month_parts: int | None = None, count: int | None = None,
+    shares: AdShares | None = None,
 ) -> DataFrame:
     """Sum staging facts by date, campaign, device, country and city.
 
@@ -49,13 +51,16 @@ def campaign_daily_mart(
 
     With ``month_parts``, each month lies in at most that many partitions, as
     suits a table stored by month. ``count``, the number of facts or more, keeps the partitions of many facts small.
+    With ``shares``, the facts are dealt by them already, and are joined with their ads as they lie.
     """
     # The names join the sums, so that the facts are shuffled without them. Facts are brought together before
     # any is added up: few share a row of the mart, and in the order of their ads they take less room.
-    joined = fact.join(ad_lineage(ad, ad_group, campaign.select("campaign_id")), "ad_id")
-    part = F.col("campaign_id") if month_parts is None else F.pmod(F.hash("campaign_id"), F.lit(month_parts))
-    parts = joined.select("*", F.trunc("date", "month").alias("_month"), part.alias("_part"))
-    sums = together(parts, "_month", "_part", count=count).groupBy("_month", "_part", "date", "campaign_id", "device", "country", "city").agg(
+    lineage = ad_lineage(ad, ad_group, campaign.select("campaign_id"))
+    joined = fact.join(lineage, "ad_id") if shares is None else fact.join(shares.ads(lineage), list(shares.near))
+    parts, near = joined.withColumn("_month", F.trunc("date", "month")), ["_month", "campaign_id"]
+    if month_parts is not None:
+        parts, near = parts.withColumn("_part", F.pmod(F.hash("campaign_id"), F.lit(month_parts))), ["_month", "_part"]
+    sums = together(parts, *near, count=count).groupBy(*dict.fromkeys([*near, *MART_KEY])).agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.sum("conversions").alias("conversions"),
@@ -88,13 +93,14 @@ def lineage_from_raw(raw: RawTables) -> DataFrame:
 
 def mart_from_raw(raw: RawTables) -> DataFrame:
     """The rebuilt mart over the raw tables, as a lazy plan. Only the facts are counted at once."""
-    count = raw.fact.count()
+    shares = AdShares.of(raw.fact)
     return campaign_daily_mart(
-        latest_per_key(raw.fact, FACT, near=("ad_id",), count=count),
+        latest_per_key(shares.facts(raw.fact), FACT, near=shares.near, count=shares.count),
         latest_per_key(raw.ad, AD, values=("ad_group_id",)),
         latest_per_key(raw.ad_group, AD_GROUP, values=("campaign_id",)),
         latest_per_key(raw.campaign, CAMPAIGN),
-        count=count,
+        count=shares.count,
+        shares=shares,
     )
 
 

@@ -13,6 +13,7 @@ with more of them, and not also in the large parts that the files are read in.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,46 @@ def together(rows: DataFrame, *near: str, count: int | None = None) -> DataFrame
     return rows.repartition(tasks, *near) if tasks > usual else rows.repartition(*near)
 
 
+@dataclass(frozen=True)
+class AdShares:
+    """How facts are dealt to tasks by their ad.
+
+    An ad with more facts than one task sorts is ``busy``: its facts are dealt in several ``shares``, by their key,
+    and its row among the ads is repeated for each. All other ads have one share.
+    """
+
+    count: int
+    busy: tuple[int, ...]
+    shares: int
+
+    @classmethod
+    def of(cls, facts: DataFrame) -> AdShares:
+        """Counts the facts of each ad at once. Few ads can be busy, however many there are."""
+        ads = facts.groupBy("ad_id").count()
+        busy = F.when(F.col("count") > TASK_ROWS, F.col("ad_id"))
+        count, found, most = ads.agg(F.sum("count"), F.collect_list(busy), F.max("count")).first()
+        return cls(count or 0, tuple(found), 1 + 4 * (most or 0) // TASK_ROWS)  # small, as a task can get several
+
+    @property
+    def near(self) -> tuple[str, ...]:
+        """The columns by which facts find their ad, and whose equal values share a partition."""
+        return ("ad_id", "_share") if self.busy else ("ad_id",)
+
+    def facts(self, facts: DataFrame) -> DataFrame:
+        """The facts with their share, if any ad is busy."""
+        if not self.busy:
+            return facts
+        share = F.pmod(F.hash("date", "country", "city", "device"), F.lit(self.shares))
+        return facts.withColumn("_share", F.when(F.col("ad_id").isin(*self.busy), share).otherwise(0))
+
+    def ads(self, ads: DataFrame) -> DataFrame:
+        """The ads, the busy ones once for each share."""
+        if not self.busy:
+            return ads
+        every = F.sequence(F.lit(0), F.lit(self.shares - 1))
+        return ads.withColumn("_share", F.explode(F.when(F.col("ad_id").isin(*self.busy), every).otherwise(F.array(F.lit(0)))))
+
+
 def has_required(spec: TableSpec) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.required])
 
@@ -52,7 +93,8 @@ def latest_per_key(
     packed struct is opaque to column pruning, so narrowing here is what
     keeps unused columns out of the shuffle. ``near`` names the key columns
     whose equal values share a partition, all by default; a join or grouping
-    by these needs no further shuffle. ``count``, the number of raw rows, keeps
+    by these needs no further shuffle. It may also name columns that follow from the key; they are
+    returned too. ``count``, the number of raw rows, keeps
     the partitions of a large table small.
     """
     carried = list(spec.values if values is None else values)
@@ -64,7 +106,7 @@ def latest_per_key(
         .groupBy(*near, *[k for k in spec.keys if k not in near])
         .agg(F.max(packed).alias("_latest"))
     )
-    return latest.select(*spec.keys, *[F.col(f"_latest.{c}").alias(c) for c in carried])
+    return latest.select(*spec.keys, *[c for c in near if c not in spec.keys], *[F.col(f"_latest.{c}").alias(c) for c in carried])
 
 
 def staging_rows(raw: DataFrame, spec: TableSpec, now=None) -> DataFrame:

@@ -1,12 +1,14 @@
 """How often the large fact table is sorted, shuffled and read."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from spendlens.operators import mart, staging
 from spendlens.operators import quality as Q
-from spendlens.operators import staging
 from spendlens.operators.mart import mart_from_raw
 from spendlens.operators.staging import latest_per_key
 from spendlens.plans import audits, reports
@@ -139,6 +141,24 @@ def test_many_facts_are_dealt_to_many_tasks(spark, tmp_path, capsys, monkeypatch
     assert {(r.campaign_id, r.city, r.clicks) for r in mart_from_raw(raw).collect()} == {(1, "Rome", 16), (1, "Bari", 4), (2, "Oslo", 1)}
 
 
+def test_the_facts_of_one_busy_ad_are_dealt_to_many_tasks(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path)
+    raw = RawTables.read(spark, str(tmp_path))
+    many = spark.range(2000).selectExpr("id", "explode(array(1, 2)) AS delivery").selectExpr(
+        "date_add(DATE'2024-03-01', CAST(id % 30 AS INT)) AS date", "1L AS ad_id", "'Italy' AS country", "concat('City ', id) AS city", "'Mobile' AS device",
+        "10L AS impressions", "CAST(delivery AS LONG) AS clicks", "0L AS conversions", "CAST(1 AS DECIMAL(12,2)) AS cost", "'f' AS source_file",
+        "2 * id + delivery AS file_row", "TIMESTAMP'2024-03-31 00:00:00' AS loaded_at")
+    monkeypatch.setattr(staging, "TASK_ROWS", 200)
+    dealt = []
+    monkeypatch.setattr(mart, "latest_per_key", lambda *a, **b: dealt.append(latest_per_key(*a, **b)) or dealt[-1])
+    found = mart_from_raw(replace(raw, fact=raw.fact.unionByName(many)))
+    largest = next(d for d in dealt if "clicks" in d.columns).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 800
+    total = found.where("city LIKE 'City%'").agg(F.count("*"), F.sum("clicks"), F.sum("total_spend")).first()
+    assert tuple(total) == (2000, 4000, 2000)
+    assert found.where("city = 'Rome' AND date < '2024-03-31'").agg(F.sum("clicks")).first()[0] == 16
+
+
 def test_partitions_are_published_without_a_sort(spark, tmp_path, monkeypatch):
     setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     before = spark.conf.get(setting)
