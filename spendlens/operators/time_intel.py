@@ -36,53 +36,43 @@ def calendar_rows(mart: DataFrame, as_of) -> DataFrame:
     return mart.where(in_calendar(F.col("date"), as_of))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on ``cols`` where a null matches a null."""
-    if not cols:
-        raise ValueError("no join columns")
-    r = right
-    for c in cols:
-        r = r.withColumnRenamed(c, f"_r_{c}")
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(r, cond, "left")
-    return joined.drop(*[f"_r_{c}" for c in cols])
-
-
-def month_grid(spark: SparkSession, as_of, groups: DataFrame | None = None) -> DataFrame:
-    """Every calendar month, for every row of ``groups`` when given.
-
-    Months are generated per group with ``explode(sequence(...))``, a
-    generator over each group row, so no join builds the grid.
-    """
-    first = as_date(CALENDAR_START).replace(day=1)
-    last = as_date(as_of).replace(day=1)
-    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH")))
-    base = spark.range(1).select() if groups is None else groups
-    grid = base.select(*base.columns, months.alias("month_start"))
+def _months(as_of) -> Column:
+    """The first days of all calendar months, as an array."""
+    first, last = (as_date(d).replace(day=1) for d in (CALENDAR_START, as_of))
+    return F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+
+
+def month_grid(spark: SparkSession, as_of) -> DataFrame:
+    """Every calendar month."""
+    grid = spark.range(1).select(F.explode(_months(as_of)).alias("month_start"))
     return grid.withColumn("year_month", F.date_format("month_start", "yyyy-MM"))
 
 
-def monthly_totals(mart: DataFrame, as_of, measures, by=()) -> DataFrame:
-    """Sums per group and calendar month, over mart rows inside the calendar."""
+def monthly_totals(mart: DataFrame, as_of, measures) -> DataFrame:
+    """Sums per calendar month, over mart rows inside the calendar."""
     return (
         calendar_rows(mart, as_of)
-        .groupBy(*by, F.trunc("date", "month").alias("month_start"))
+        .groupBy(F.trunc("date", "month").alias("month_start"))
         .agg(*[_sum(m).alias(m) for m in measures])
     )
 
 
 def monthly_series(spark: SparkSession, mart: DataFrame, as_of, measures, by=()) -> DataFrame:
-    """The gap-free month grid with each month's sums (null when empty)."""
+    """The gap-free month grid with each month's sums (null when empty), for every group of the mart.
+
+    A group and its months' sums come from one aggregation, so that the mart is computed once.
+    """
     by = list(by)
-    groups = mart.select(*by).distinct() if by else None
-    grid = month_grid(spark, as_of, groups)
-    totals = monthly_totals(mart, as_of, measures, by)
-    if by:
-        return _null_safe_join(grid, totals, by + ["month_start"])
-    return grid.join(F.broadcast(totals), "month_start", "left")
+    if not by:
+        return month_grid(spark, as_of).join(F.broadcast(monthly_totals(mart, as_of, measures)), "month_start", "left")
+    month = F.when(in_calendar(F.col("date"), as_of), F.trunc("date", "month")).alias("_month")
+    totals = mart.groupBy(*by, month).agg(*[_sum(m).alias(m) for m in measures])
+    entry = F.when(F.col("_month").isNotNull(), F.struct("_month", F.struct(*measures)))
+    groups = totals.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("_sums"))
+    each = F.transform(_months(as_of), lambda m: F.struct(m.alias("month_start"), F.try_element_at(F.col("_sums"), m).alias("sums")))
+    return groups.select(*by, F.explode(each).alias("_m")).select(
+        *by, "_m.month_start", F.date_format("_m.month_start", "yyyy-MM").alias("year_month"), *[F.col(f"_m.sums.{m}").alias(m) for m in measures]
+    )
 
 
 def month_over_month(

@@ -159,6 +159,18 @@ def test_the_facts_of_one_busy_ad_are_dealt_to_many_tasks(spark, tmp_path, monke
     assert found.where("city = 'Rome' AND date < '2024-03-31'").agg(F.sum("clicks")).first()[0] == 16
 
 
+def test_monthly_series_of_groups_read_the_facts_once(spark, tmp_path, capsys):
+    write_tables(spark, tmp_path)
+    for report in (reports.ytd_by_campaign_month,):
+        found = report(spark, str(tmp_path), as_of="2024-04-30")
+        assert sum("FileScan" in line and "cost" in line for line in plan(found, capsys)) == 1
+    found = reports.ytd_by_campaign_month(spark, str(tmp_path), as_of="2024-04-30").where("year_month >= '2024-02'")
+    assert {(r.campaign_name, r.year_month, r.spend_ytd) for r in found.collect()} == {
+        ("One", "2024-02", None), ("One", "2024-03", Decimal("7.50")), ("One", "2024-04", Decimal("7.50")),
+        ("Two", "2024-02", None), ("Two", "2024-03", Decimal("2.50")), ("Two", "2024-04", Decimal("2.50")),
+    }
+
+
 def test_partitions_are_published_without_a_sort(spark, tmp_path, monkeypatch):
     setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     before = spark.conf.get(setting)
