@@ -161,7 +161,7 @@ def test_the_facts_of_one_busy_ad_are_dealt_to_many_tasks(spark, tmp_path, monke
 
 def test_monthly_series_of_groups_read_the_facts_once(spark, tmp_path, capsys):
     write_tables(spark, tmp_path)
-    for report in (reports.ytd_by_campaign_month,):
+    for report in (reports.ytd_by_campaign_month, reports.spend_mom_by_channel_month):
         found = report(spark, str(tmp_path), as_of="2024-04-30")
         assert sum("FileScan" in line and "cost" in line for line in plan(found, capsys)) == 1
     found = reports.ytd_by_campaign_month(spark, str(tmp_path), as_of="2024-04-30").where("year_month >= '2024-02'")
