@@ -67,7 +67,7 @@ def test_joining_facts_with_their_ads_needs_no_further_shuffle(spark, tmp_path,
         if depth[i] < least:
             above.append(lines[i])
             least = depth[i]
-    assert sum("Exchange hashpartitioning" in line for line in above) == 2
+    assert sum("Exchange hashpartitioning" in line for line in above) == 1
 
 
 def test_merged_facts_are_shuffled_once(spark, tmp_path, capsys):
@@ -137,7 +137,7 @@ def test_many_facts_are_dealt_to_many_tasks(spark, tmp_path, capsys, monkeypatch
     monkeypatch.setattr(staging, "TASK_ROWS", 1)
     raw = RawTables.read(spark, str(tmp_path))
     lines = plan(mart_from_raw(raw), capsys)
-    assert sum("Exchange hashpartitioning" in line and ", 6)" in line.replace(", REPARTITION", ")") for line in lines) >= 2
+    assert sum("Exchange hashpartitioning" in line and ", 6)" in line.replace(", REPARTITION", ")") for line in lines) == 1  # the facts' only shuffle
     assert {(r.campaign_id, r.city, r.clicks) for r in mart_from_raw(raw).collect()} == {(1, "Rome", 16), (1, "Bari", 4), (2, "Oslo", 1)}
 
 
