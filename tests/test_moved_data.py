@@ -11,7 +11,7 @@ from spendlens.operators import mart, staging
 from spendlens.operators import quality as Q
 from spendlens.operators.mart import mart_from_raw
 from spendlens.operators.staging import latest_per_key
-from spendlens.plans import audits, reports
+from spendlens.plans import audits, reports, warehouse
 from spendlens.plans.warehouse import Warehouse, write_parts
 from spendlens.schemas import AD, AD_GROUP, CAMPAIGN, FACT, SPECS
 from spendlens.sources.tables import RawTables
@@ -45,6 +45,18 @@ def plan(rows, capsys):
     return capsys.readouterr().out.splitlines()
 
 
+def over_facts(lines):
+    """The steps of a plan that the facts go through once they are read."""
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "impressions" in line)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    above, least = [], depth[scan]
+    for i in range(scan, -1, -1):
+        if depth[i] < least:
+            above.append(lines[i])
+            least = depth[i]
+    return above
+
+
 def test_raw_facts_are_sorted_only_after_their_shuffle(spark, tmp_path, capsys):
     write_tables(spark, tmp_path)
     lines = plan(latest_per_key(RawTables.read(spark, str(tmp_path)).fact, FACT), capsys)
@@ -60,14 +72,7 @@ def test_joining_facts_with_their_ads_needs_no_further_shuffle(spark, tmp_path,
         lines = plan(mart_from_raw(RawTables.read(spark, str(tmp_path))), capsys)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "impressions" in line)
-    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
-    above, least = [], depth[scan]
-    for i in range(scan, -1, -1):
-        if depth[i] < least:
-            above.append(lines[i])
-            least = depth[i]
-    assert sum("Exchange hashpartitioning" in line for line in above) == 1
+    assert sum("Exchange hashpartitioning" in line for line in over_facts(lines)) == 1
 
 
 def test_merged_facts_are_shuffled_once(spark, tmp_path, capsys):
@@ -181,3 +186,28 @@ def test_partitions_are_published_without_a_sort(spark, tmp_path, monkeypatch):
     write_parts(rows(2, 6), path, "ym")
     assert min(seen) > 12 and spark.conf.get(setting) == before  # with none open at once, Spark sorts by partition
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4, 5, 12, 14, 16, 18, 20, 22]
+
+
+def test_stored_tables_are_compressed_well_and_the_mart_needs_no_shuffle_by_ad(spark, tmp_path, monkeypatch, capsys):
+    write_tables(spark, tmp_path)
+    wh, marts, compute = Warehouse(spark, str(tmp_path / "wh")), [], warehouse.campaign_daily_mart
+    warehouse.seed(wh, {s.name: RawTables.read(spark, str(tmp_path)).by_spec(s) for s in SPECS})
+    monkeypatch.setattr(warehouse, "campaign_daily_mart", lambda *a, **b: marts.append(compute(*a, **b)) or marts[-1])
+    found = wh.daily_refresh(loaded(20))
+    assert {(r.campaign_id, r.city, r.clicks) for r in found.collect()} == {(1, "Rome", 16), (1, "Bari", 4), (2, "Oslo", 1)}
+    assert all(".zstd." in f for rows in (wh.raw(FACT), wh.staging(FACT), found) for f in rows.inputFiles())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan(marts[0].select("*"), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum("Exchange hashpartitioning" in line for line in over_facts(lines)) == 1
+
+
+def test_more_ads_than_are_broadcast_give_the_same_mart(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path)
+    raw = RawTables.read(spark, str(tmp_path))
+    usual = sorted(map(str, mart_from_raw(raw).collect()))
+    monkeypatch.setattr(mart, "BROADCAST_ADS", 0)
+    assert sorted(map(str, mart_from_raw(raw).collect())) == usual
