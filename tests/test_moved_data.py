@@ -85,6 +85,18 @@ def test_merged_facts_are_shuffled_once(spark, tmp_path, capsys):
     ]
 
 
+def test_a_merge_shuffles_only_facts_delivered_more_than_once(spark, tmp_path, capsys, monkeypatch):
+    write_tables(spark, tmp_path)
+    raw, wh = RawTables.read(spark, str(tmp_path)).fact, Warehouse(spark, str(tmp_path / "wh"))
+    merged = wh.merge_rows(FACT, raw, loaded(20), "run")
+    assert not any("Exchange hashpartitioning" in line for line in plan(merged, capsys))
+    grouped = spark.read.parquet(*[f for f in merged.inputFiles() if "/latest-" in f])
+    assert [(r.ad_id, r.city, r.clicks) for r in grouped.collect()] == [(1, "Rome", 9)]
+    monkeypatch.setattr(warehouse, "BROADCAST_KEYS", 0)
+    whole = wh.merge_rows(FACT, raw, loaded(20), "run")
+    assert sorted(map(str, whole.collect())) == sorted(map(str, merged.collect())) and merged.count() == 4
+
+
 def test_differences_between_loads_come_from_the_facts_that_can_differ(spark, tmp_path):
     write_tables(spark, tmp_path)
     found = audits.mart_diff_between_loads(spark, str(tmp_path))
